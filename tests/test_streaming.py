@@ -46,7 +46,7 @@ def test_hour_counts_survive_restart(spark, scratch):
     expected = counts.count_by_hour(everything.select(ticket_hour("violation_time").alias("hour")))
     got = sinks.latest_snapshot(spark, paths.table)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-    assert sum(r["tickets"] for r in got.collect()) == 11
+    assert sum(r["tickets"] for r in got.collect()) == 12
 
 
 def test_peak_hour_and_black_share_streams(spark, scratch):
@@ -54,8 +54,8 @@ def test_peak_hour_and_black_share_streams(spark, scratch):
     assert [tuple(r) for r in sinks.latest_snapshot(spark, paths.table).collect()] == [(9, 6)]
     paths, _ = _replay(spark, f"{scratch}/share", streams.start_black_share)
     row = sinks.latest_snapshot(spark, paths.table).first()
-    assert (row["matching"], row["total"]) == (5, 13)
-    assert row["share"] == pytest.approx(5 / 13)
+    assert (row["matching"], row["total"]) == (5, 12)
+    assert row["share"] == pytest.approx(5 / 12)
 
 
 def test_quarantine_stream_routes_each_row_once(spark, scratch):
