@@ -9,12 +9,12 @@ from streetcourt.plans import feeds
 from streetcourt.streaming import feeds as streams
 from streetcourt.streaming import sinks
 
-SCHEMA = "summons_number long, violation_time string, vehicle_color string, issue_date string, street_code1 string, street_code2 string, street_code3 string, loaded_at timestamp"
+SCHEMA = "summons_number long, violation_code string, violation_time string, vehicle_color string, issue_date string, street_code1 string, street_code2 string, street_code3 string, loaded_at timestamp"
 
 
 def _tickets(spark, day, rows):
     ts = dt.datetime(2024, 7, day, 12, tzinfo=dt.timezone.utc)
-    data = [(n, t, c, "07/01/2024", "34510", "0", "0", ts) for n, t, c in rows]
+    data = [(n, "21", t, c, "07/01/2024", "34510", "0", "0", ts) for n, t, c in rows]
     return spark.createDataFrame(data, SCHEMA)
 
 
