@@ -59,15 +59,13 @@ def color_index(kept: DataFrame) -> DataFrame:
 
 
 def one_hot(indexed: DataFrame, n_colors: int) -> DataFrame:
-    """Add ``color_encoded``: n-1 slots with a 1.0 at ``color_idx``; the last color is all zeros."""
+    """Add ``color_encoded``: n-1 slots with a 1.0 at ``color_idx``; the last color is all zeros.
+
+    The slots are written out one by one (n is known), so the expression compiles.
+    """
     slots = max(n_colors - 1, 0)
-    if slots == 0:
-        enc = F.array().cast("array<double>")
-    else:
-        enc = F.transform(
-            F.sequence(F.lit(0), F.lit(slots - 1)),
-            lambda j: F.when(j == F.col("color_idx"), F.lit(1.0)).otherwise(F.lit(0.0)),
-        )
+    idx = F.col("color_idx")
+    enc = F.array(*[F.when(idx == j, F.lit(1.0)).otherwise(F.lit(0.0)) for j in range(slots)]).cast("array<double>")
     return indexed.withColumn("color_encoded", enc)
 
 
@@ -88,8 +86,7 @@ class TicketClusters:
             return None
         origin = self.fit.centers[0]
         shifted = self.assigned.withColumn(
-            "features",
-            F.transform("features", lambda x, i: x - F.element_at(F.array(*[F.lit(float(v)) for v in origin]), i + 1)),
+            "features", F.array(*[F.get("features", i) - F.lit(float(v)) for i, v in enumerate(origin)])
         )
         dim = len(origin)
         stats, _ = clustering.cluster_stats(shifted, dim, F.col("cluster"))
@@ -119,7 +116,7 @@ def fit_ticket_clusters(
     codes: Sequence[str] = cleaning.DEFAULT_STREET_CODES,
     k: int = 4,
     seed: int = TICKET_SEED,
-    max_iter: int = 20,
+    max_iter: int = 300,
 ) -> TicketClusters:
     """Encode, cache and cluster the target-street tickets; clusters numbered by street codes."""
     encoded, colors = encoded_street_tickets(raw, codes)

@@ -31,7 +31,8 @@ def load_libsvm_vectors(
 def vector_clusters(spark: SparkSession, tables_dir: str, k: int = 2, seed: int = 1, num_features: int = 12) -> DataFrame:
     """Cluster the valid vectors; clusters numbered by their centers compared coordinate by coordinate."""
     parsed = parse_libsvm_lines(read_table(spark, tables_dir, LINES), num_features)
-    points = parsed.where(F.col("reason").isNull()).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    points = parsed.where(F.col("reason").isNull()).select("features")
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = clustering.fit_kmeans(points, k, seed, tuple)
         assigned = fit.assign(points)
