@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,15 @@ FOCUS_PLAYERS = ("Chris Paul", "Lebron James", "James Harden", "Stephen Curry")
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null in any column of ``subset`` (all columns by default)."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
+    """Drop rows with a null in any column of ``subset`` (all columns by default).
+
+    Written as a conjunction of ``IS NOT NULL`` tests, which Spark pushes into the
+    Parquet scan, rather than ``dropna``'s single opaque predicate.
+    """
+    cols = list(subset) if subset else df.columns
+    if not cols:
+        return df
+    return df.where(reduce(and_, [F.col(c).isNotNull() for c in cols]))
 
 
 def drop_nan_rows(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -48,7 +55,9 @@ def filter_in_list(df: DataFrame, col: str, values: Iterable[str] | None) -> Dat
 def filter_any_in_list(df: DataFrame, cols: Sequence[str], values: Iterable[str]) -> DataFrame:
     """Keep a row once if any of ``cols`` equals one of ``values`` exactly as text."""
     values = list(values)
-    return df.where(reduce(or_, [F.coalesce(F.col(c).isin(values), F.lit(False)) for c in cols]))
+    # A null code makes its test null, which the filter treats as false; no coalesce is
+    # needed, and without one the OR of IN tests reaches the Parquet scan.
+    return df.where(reduce(or_, [F.col(c).isin(values) for c in cols]))
 
 
 def with_ticket_hour(df: DataFrame, strict: bool = False, time_col: str = "violation_time") -> DataFrame:

@@ -292,11 +292,11 @@ def roster_name_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     roster = read_table(spark, tables_dir, PLAYERS).select("player_id", F.col("player_name").alias("roster_name"))
     joined = per_name.join(roster, "player_id", "left")
-    return joined.groupBy("role", "player_id").agg(
-        F.first("roster_name", ignorenulls=True).alias("roster_name"),
-        F.sum("rows").alias("rows"),
-        F.count("name").alias("names"),
-        F.sum(
-            F.when(F.col("name").isNull() | F.col("roster_name").isNull() | (F.col("name") != F.col("roster_name")), F.col("rows")).otherwise(0)
-        ).alias("mismatched"),
-    ).select("role", "player_id", "roster_name", F.col("rows").cast("long"), F.col("names").cast("long"), F.col("mismatched").cast("long"))
+    differs = F.col("name").isNull() | F.col("roster_name").isNull() | (F.col("name") != F.col("roster_name"))
+    # roster_name depends on player_id alone (ids are unique on the roster), so grouping
+    # by it keeps the aggregate a hash aggregate.
+    return joined.groupBy("role", "player_id", "roster_name").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.count("name").cast("long").alias("names"),
+        F.sum(F.when(differs, F.col("rows")).otherwise(0)).cast("long").alias("mismatched"),
+    )
