@@ -43,6 +43,20 @@ def ticket_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.count_by_hour(hours)
 
 
+def approx_ticket_hour_counts_sample(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """Hourly ticket counts estimated from a seeded Bernoulli sample of the feed.
+
+    Every row enters the sample on its own with probability ``fraction``; each hour's
+    estimate is its sampled rows divided by ``fraction``.  Only the sampled rows reach
+    the aggregation, so the cost after the scan shrinks with the fraction.
+    """
+    sampled = tickets(spark, tables_dir).select("violation_time").sample(withReplacement=False, fraction=fraction, seed=seed)
+    counts_ = counts.count_by_hour(sampled.select(ticket_hour("violation_time").alias("hour")))
+    return counts_.select("hour", F.col("tickets").alias("sampled"), (F.col("tickets") / F.lit(float(fraction))).alias("estimate"))
+
+
 def peak_ticket_hour(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """The hour with the most tickets (earliest on a tie) and its count; no valid hour, no row.
 

@@ -205,3 +205,17 @@ def test_table_profile_and_preview(spark, odd_dir, odd_frames):
     preview = tickets.ticket_preview(spark, odd_dir).collect()
     expected = t.sort_values(["summons_number", "loaded_at"]).head(20)
     assert [r["summons_number"] for r in preview] == list(expected["summons_number"])
+
+
+def test_sampled_hour_counts_within_error(spark, small_dir):
+    import math
+
+    exact = {r["hour"]: r["tickets"] for r in tickets.ticket_hour_counts(spark, small_dir).collect()}
+    est = tickets.approx_ticket_hour_counts_sample(spark, small_dir, fraction=0.5, seed=42).collect()
+    assert est and all(r["hour"] in exact for r in est)
+    for r in est:
+        c = exact[r["hour"]]
+        assert r["estimate"] == r["sampled"] / 0.5
+        assert abs(r["estimate"] - c) <= 5 * math.sqrt(c * 0.5 / 0.5) + 2
+    again = tickets.approx_ticket_hour_counts_sample(spark, small_dir, fraction=0.5, seed=42).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, est))
