@@ -193,6 +193,19 @@ def shot_feed_upsert(
     )
 
 
+def ticket_load_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets by the number of days between the violation date and its UTC load date.
+
+    Shows how late the feed delivers, which sizes the lateness allowance of the windowed
+    stream.  Rows whose issue date is not a valid MM/DD/YYYY date (2000-2029) fall in
+    the ``delay_days`` null group.  Every row counts, re-sends included.
+    """
+    feed = read_table(spark, tables_dir, "parking_tickets").select("issue_date", "loaded_at")
+    issued = F.when(validation.valid_issue_date("issue_date"), F.try_to_date("issue_date", "MM/dd/yyyy"))
+    delay = F.datediff(utc_day("loaded_at", spark), issued)
+    return feed.groupBy(delay.alias("delay_days")).agg(F.count(F.lit(1)).alias("tickets"))
+
+
 # ---- shapes and file loads ------------------------------------------------------------
 
 

@@ -1,7 +1,7 @@
 """Readers and writers: Parquet tables, header CSV and LIBSVM text."""
 
 from streetcourt.sources.csv import csv_scan, csv_scan_typed, csv_sink
-from streetcourt.sources.libsvm import parse_libsvm_lines
+from streetcourt.sources.libsvm import parse_libsvm_lines, read_libsvm_text
 from streetcourt.sources.tables import read_table, shared_work_dir, table_path
 
 __all__ = [
@@ -9,6 +9,7 @@ __all__ = [
     "csv_scan_typed",
     "csv_sink",
     "parse_libsvm_lines",
+    "read_libsvm_text",
     "read_table",
     "shared_work_dir",
     "table_path",

@@ -7,7 +7,7 @@ the job running and sets bad lines aside with a reason instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -75,3 +75,13 @@ def parse_libsvm_lines(
         F.when(reason.isNull(), dense).alias("features"),
         reason.alias("reason"),
     )
+
+
+def read_libsvm_text(spark: SparkSession, path: str, num_features: int = 12) -> DataFrame:
+    """Read LIBSVM text files (a file or a folder) and parse them as :func:`parse_libsvm_lines`.
+
+    Each line gets a unique ``line_id`` (increasing within a file, not a line number);
+    the result keeps bad lines with their ``reason`` so callers can quarantine them.
+    """
+    lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    return parse_libsvm_lines(lines, num_features)

@@ -73,3 +73,17 @@ def test_libsvm_parsing(spark):
     valid = {k for k, r in parsed.items() if r["reason"] is None}
     assert valid == {1, 2, 3}
     assert all(parsed[k]["features"] is None for k in parsed if k not in valid)
+
+
+def test_libsvm_text_files(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/svm", exist_ok=True)
+    with open(f"{scratch}/svm/part.txt", "w") as fh:
+        fh.write("1 1:2.5 2:1\n# note\n\n0 3:1\nbad line\n")
+    from streetcourt.sources.libsvm import read_libsvm_text
+
+    parsed = read_libsvm_text(spark, f"{scratch}/svm", 3).collect()
+    valid = sorted(r["features"] for r in parsed if r["reason"] is None)
+    assert valid == [[0.0, 0.0, 1.0], [2.5, 1.0, 0.0]]
+    assert [r["line"] for r in parsed if r["reason"] is not None] == ["bad line"]
