@@ -2,7 +2,8 @@
 
 Each line is ``label index:value ...`` with 1-based, strictly ascending indices.
 Spark's own ``libsvm`` reader fails the whole job on one bad line; this parser keeps
-the job running and sets bad lines aside with a reason instead.
+the job running and sets bad lines aside with a reason instead.  A whole-line pattern
+check plus array functions (no per-token lambdas) keep the parse in generated code.
 """
 
 from __future__ import annotations
@@ -11,20 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_PAIR = rf"^([0-9]+):({_NUMBER})$"
-
-
-def _to_pair(token: Column) -> Column:
-    """One ``i:v`` token as a struct of index and value; both null when malformed."""
-    ok = token.rlike(_PAIR)
-    return F.struct(
-        F.when(ok, F.regexp_extract(token, _PAIR, 1)).try_cast("int").alias("i"),
-        F.when(ok, F.regexp_extract(token, _PAIR, 2)).try_cast("double").alias("v"),
-    )
+_LABEL = rf"^{_NUMBER}(?:\s|$)"
+_PAIRS = rf"^{_NUMBER}(?:\s+[0-9]+:{_NUMBER})*$"
+_INF = float("inf")
 
 
 def _not_finite(c: Column) -> Column:
-    return c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))
+    return c.isNull() | F.isnan(c) | (F.abs(c) == _INF)
 
 
 def parse_libsvm_lines(
@@ -40,34 +34,34 @@ def parse_libsvm_lines(
     holds ``num_features`` doubles).  Blanks at both ends are stripped; empty lines and
     lines starting with ``#`` are skipped.  A valid line has a decimal label followed
     by ``i:v`` tokens with ``1 <= i <= num_features`` strictly ascending and finite v.
+    Reasons: ``bad_label``, ``bad_feature`` (malformed token, index out of range or
+    value not finite) and ``unsorted_index``.
     """
-    tokens = F.split(F.col("_text"), r"\s+", -1)
-    parsed = (
-        lines.select(F.col(id_col), F.col(text_col), F.regexp_replace(F.col(text_col), r"^\s+|\s+$", "").alias("_text"))
-        .where((F.col("_text") != "") & ~F.col("_text").startswith("#"))
-        .select(
-            id_col,
-            text_col,
-            F.when(F.get(tokens, 0).rlike(rf"^{_NUMBER}$"), F.get(tokens, 0).try_cast("double")).alias("_label"),
-            F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))), _to_pair).alias("_pairs"),
-        )
-    )
-    idx = F.transform("_pairs", lambda p: p["i"])
-    bad_pair = F.exists(
-        "_pairs",
-        lambda p: p["i"].isNull() | (p["i"] < 1) | (p["i"] > num_features) | _not_finite(p["v"]),
+    text = F.col("_text")
+    stripped = lines.select(
+        F.col(id_col), F.col(text_col), F.regexp_replace(F.col(text_col), r"^\s+|\s+$", "").alias("_text")
+    ).where((F.col("_text") != "") & ~F.col("_text").startswith("#"))
+    parsed = stripped.select(
+        id_col,
+        text_col,
+        F.when(text.rlike(_LABEL), F.regexp_extract(text, rf"^({_NUMBER})", 1).try_cast("double")).alias("_label"),
+        text.rlike(_PAIRS).alias("_well_formed"),
+        F.regexp_extract_all(text, F.lit(rf"\s([0-9]+):{_NUMBER}"), 1).try_cast("array<int>").alias("_idx"),
+        F.regexp_extract_all(text, F.lit(rf"\s[0-9]+:({_NUMBER})"), 1).try_cast("array<double>").alias("_val"),
     )
+    idx, val = F.col("_idx"), F.col("_val")
+    in_range = F.coalesce((F.array_min(idx) >= 1) & (F.array_max(idx) <= num_features), F.lit(True))
+    complete = (F.size(F.array_compact(idx)) == F.size(idx)) & (F.size(F.array_compact(val)) == F.size(val))
+    finite = complete & ~F.array_contains(val, _INF) & ~F.array_contains(val, -_INF)
     ascending = (F.array_sort(idx) == idx) & (F.size(F.array_distinct(idx)) == F.size(idx))
     reason = (
         F.when(_not_finite(F.col("_label")), F.lit("bad_label"))
-        .when(bad_pair, F.lit("bad_feature"))
+        .when(~F.col("_well_formed") | ~in_range | ~finite, F.lit("bad_feature"))
         .when(~ascending, F.lit("unsorted_index"))
     )
-    # Indices of a valid line are unique, so summing the matching values places each one.
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(num_features)),
-        lambda i: F.aggregate("_pairs", F.lit(0.0), lambda acc, p: acc + F.when(p["i"] == i, p["v"]).otherwise(0.0)),
-    )
+    # The map is built only for valid lines, whose indices are unique.
+    by_index = F.map_from_arrays(idx, val)
+    dense = F.array(*[F.coalesce(F.try_element_at(by_index, F.lit(i)), F.lit(0.0)) for i in range(1, num_features + 1)])
     return parsed.select(
         F.col(id_col),
         F.col(text_col),
