@@ -24,10 +24,14 @@ SHOT_KEYS = ("game_id", "player_id", "shot_number")
 ROSTER_BROADCAST_ROWS = 1_000_000
 
 
-def _route(df: DataFrame, path: str) -> None:
-    """Write rows partitioned into ``status=clean`` and ``status=quarantine`` in one pass."""
+def _route(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write rows split into ``status=clean`` and ``status=quarantine`` in one pass.
+
+    The two partitions of the new table version are the clean table and the quarantine;
+    the returned frame reads the version back.
+    """
     status = F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine"))
-    df.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    return VersionedTable(spark, path).replace(df.withColumn("status", status), partition_by=["status"])
 
 
 def validate_tickets(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
@@ -38,8 +42,7 @@ def validate_tickets(spark: SparkSession, tables_dir: str, output_path: str | No
     """
     path = output_path or shared_work_dir(spark, "validated_tickets")
     checked = validation.with_ticket_reason(read_table(spark, tables_dir, "parking_tickets"))
-    _route(checked, path)
-    return spark.read.parquet(path).select("summons_number", "loaded_at", "valid", "reason")
+    return _route(spark, checked, path).select("summons_number", "loaded_at", "valid", "reason")
 
 
 def roster_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,8 +68,7 @@ def validate_shots(spark: SparkSession, tables_dir: str, output_path: str | None
     """Check every shot row (known players, usable measures, consistent result) and route it."""
     path = output_path or shared_work_dir(spark, "validated_shots")
     checked = with_shot_reason(read_table(spark, tables_dir, "shot_logs"), roster_ids(spark, tables_dir))
-    _route(checked, path)
-    return spark.read.parquet(path).select("game_id", "player_id", "shot_number", "valid", "reason")
+    return _route(spark, checked, path).select("game_id", "player_id", "shot_number", "valid", "reason")
 
 
 def dedupe_ticket_feed(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
@@ -77,9 +79,8 @@ def dedupe_ticket_feed(spark: SparkSession, tables_dir: str, output_path: str |
     """
     feed = read_table(spark, tables_dir, "parking_tickets")
     distinct_rows = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
-    path = output_path or shared_work_dir(spark, "distinct_tickets")
-    distinct_rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("summons_number", "loaded_at", "copies")
+    table = VersionedTable(spark, output_path or shared_work_dir(spark, "distinct_tickets"))
+    return table.replace(distinct_rows).select("summons_number", "loaded_at", "copies")
 
 
 # ---- daily upserts --------------------------------------------------------------------

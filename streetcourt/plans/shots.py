@@ -11,6 +11,7 @@ from streetcourt.functions.names import reorder_name, title_case
 from streetcourt.functions.numbers import parse_decimal
 from streetcourt.operators import cleaning, flags, profiling, rates
 from streetcourt.sources.tables import read_table, shared_work_dir
+from streetcourt.sources.versioned import VersionedTable
 
 SHOTS = "shot_logs"
 PLAYERS = "players"
@@ -27,10 +28,9 @@ def cleaned_shots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_shot_table(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write the cleaned shot table (Parquet, overwriting) and return it read back."""
-    path = output_path or shared_work_dir(spark, "clean_shot_table")
-    cleaned_shots(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write the cleaned shots as the new version of a table and return it read back."""
+    table = VersionedTable(spark, output_path or shared_work_dir(spark, "clean_shot_table"))
+    return table.replace(cleaned_shots(spark, tables_dir))
 
 
 def title_case_players(spark: SparkSession, tables_dir: str) -> DataFrame:

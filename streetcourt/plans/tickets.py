@@ -15,6 +15,7 @@ from streetcourt.functions.colors import normalize_color
 from streetcourt.functions.times import ticket_hour
 from streetcourt.operators import cleaning, counts, profiling
 from streetcourt.sources.tables import read_table, shared_work_dir
+from streetcourt.sources.versioned import VersionedTable
 
 TICKETS = "parking_tickets"
 
@@ -89,7 +90,7 @@ def peak_hour_parallel_sweep(
                 F.lit(int(p)).alias("partitions"), "hour", "tickets"
             )
             path = f"{out_dir}/partitions={int(p)}"
-            run.coalesce(1).write.mode("overwrite").parquet(path)
+            run.coalesce(1).write.parquet(path)
             answers.append([tuple(r) for r in spark.read.parquet(path).select("hour", "tickets").collect()])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", saved_shuffle)
@@ -157,12 +158,12 @@ def black_share_by_hour(spark: SparkSession, tables_dir: str, color: str = "BLAC
 def clean_ticket_table(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Drop rows with any null, read the time as an hour and normalize the color; write it.
 
-    The cleaned rows overwrite ``output_path`` (a new folder under the shared checkpoint
-    folder by default) as Parquet, and the returned frame reads that table back.
+    The cleaned rows become the new version of the table at ``output_path`` (a new
+    folder under the shared checkpoint folder by default), replacing the previous
+    version without deleting it; the returned frame reads the table back.
     """
-    path = output_path or shared_work_dir(spark, "clean_ticket_table")
-    cleaning.clean_ticket_table(tickets(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = VersionedTable(spark, output_path or shared_work_dir(spark, "clean_ticket_table"))
+    return table.replace(cleaning.clean_ticket_table(tickets(spark, tables_dir)))
 
 
 def ticket_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

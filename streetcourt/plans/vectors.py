@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from streetcourt.operators import clustering
 from streetcourt.sources.libsvm import parse_libsvm_lines
 from streetcourt.sources.tables import read_table, shared_work_dir
+from streetcourt.sources.versioned import VersionedTable
 
 LINES = "vector_lines"
 
@@ -23,8 +24,8 @@ def load_libsvm_vectors(
     checkpoint folder unless ``quarantine_path`` names another place.
     """
     parsed = parse_libsvm_lines(read_table(spark, tables_dir, LINES), num_features)
-    path = quarantine_path or shared_work_dir(spark, "libsvm_quarantine")
-    parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode("overwrite").parquet(path)
+    quarantine = VersionedTable(spark, quarantine_path or shared_work_dir(spark, "libsvm_quarantine"))
+    quarantine.replace(parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason"))
     return parsed.where(F.col("reason").isNull()).select("line_id", "label", "features")
 
 

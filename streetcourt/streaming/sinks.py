@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetcourt.sources.versioned import VersionedTable
+from streetcourt.sources.versioned import AppendLog, VersionedTable
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -53,20 +53,20 @@ def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame | None, DataFrame
 
 
 def partitioned_append_writer(root: str, partition_col: str) -> BatchFn:
-    """Append each batch under ``<root>/batch=<id>`` split by ``partition_col``.
+    """Append each batch to an :class:`AppendLog` at ``root``, split by ``partition_col``.
 
-    A replayed batch overwrites its own folder, so every row lands exactly once.
+    A replayed batch finds its marker and writes nothing, so every row lands exactly once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy(partition_col).parquet(f"{root}/batch={batch_id}")
+        AppendLog(batch.sparkSession, root).append(batch, str(batch_id), [partition_col])
 
     return write
 
 
 def read_partitioned(spark, root: str) -> DataFrame:
-    """All batches written by :func:`partitioned_append_writer` (batch id dropped)."""
-    return spark.read.option("basePath", root).parquet(root).drop("batch")
+    """All committed batches written by :func:`partitioned_append_writer`."""
+    return AppendLog(spark, root).read()
 
 
 def latest_snapshot(spark, table_root: str) -> DataFrame | None:

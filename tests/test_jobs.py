@@ -166,8 +166,9 @@ def test_validate_tickets_routes_every_row_once(spark, odd_dir, odd_frames, scra
     out = f"{scratch}/validated"
     result = feeds.validate_tickets(spark, odd_dir, output_path=out)
     assert result.count() == len(t)
-    clean = spark.read.parquet(f"{out}/status=clean").count()
-    quarantine = spark.read.parquet(f"{out}/status=quarantine")
+    written = feeds.VersionedTable(spark, out).read()
+    clean = written.where("status = 'clean'").count()
+    quarantine = written.where("status = 'quarantine'")
     assert clean + quarantine.count() == len(t)
     assert quarantine.where("reason is null").count() == 0
     bad_time = t["violation_time"].map(lambda v: ref.hour(v, True) is None).sum()
