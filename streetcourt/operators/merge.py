@@ -1,8 +1,11 @@
-"""Key-based merges of a batch into a table: keep the latest version, or keep the first.
-
-Both merges are one ``groupBy`` over the union of the stored rows and the batch, with
-``max_by`` / ``min_by`` choosing the surviving row, so Spark aggregates partially before
-the shuffle and a hot key never gathers its rows in one task.
+"""Key-based merges: keep the latest version of each key, or keep the first delivery.
+
+``collapse_*`` turns a batch of raw rows into one row per key (the surviving row as a
+struct plus a counter); ``combine_*`` folds such collapsed rows from several batches.
+Both are one ``groupBy`` with ``max_by`` / ``min_by`` choosing the surviving row, so
+Spark aggregates partially before the shuffle and a hot key never gathers its rows in
+one task.  Because combining is associative, a table can keep a base plus appended
+deltas and fold them at read time (see ``MergeOnReadTable``).
 """
 
 from __future__ import annotations
@@ -22,34 +25,26 @@ def collapse_latest(batch: DataFrame, keys: Sequence[str], order_col: str) -> Da
     )
 
 
-def merge_latest(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Merge ``batch`` into ``stored`` (keys, ``row`` struct, ``versions``), keeping the latest row per key.
-
-    A key's row is replaced only by a strictly later ``order_col``; ``versions`` adds the
-    distinct ``order_col`` values of each applied batch, which is exact because every
-    value belongs to exactly one batch and the commit log prevents applying a batch twice.
-    """
-    incoming = collapse_latest(batch, keys, order_col)
-    if stored is None:
-        return incoming
-    both = stored.select(*keys, "row", "versions").unionByName(incoming)
-    return both.groupBy(*keys).agg(
+def combine_latest(collapsed: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Fold already collapsed rows (keys, ``row``, ``versions``) into one row per key."""
+    return collapsed.groupBy(*keys).agg(
         F.max_by(F.col("row"), F.col(f"row.{order_col}")).alias("row"),
         F.sum("versions").alias("versions"),
     )
 
 
-def merge_first(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Insert rows whose key is new; a stored key keeps its row and counts the deliveries."""
+def combine_first(collapsed: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Fold already collapsed rows (keys, ``row``, ``deliveries``) into one row per key."""
+    return collapsed.groupBy(*keys).agg(
+        F.min_by(F.col("row"), F.col(f"row.{order_col}")).alias("row"),
+        F.sum("deliveries").alias("deliveries"),
+    )
+
+
+def collapse_first(batch: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Per key: the row with the smallest ``order_col`` (as ``row``) and the rows delivered."""
     value_cols = [c for c in batch.columns if c not in keys]
-    incoming = batch.groupBy(*keys).agg(
+    return batch.groupBy(*keys).agg(
         F.min_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order_col)).alias("row"),
         F.count(F.lit(1)).alias("deliveries"),
     )
-    if stored is None:
-        return incoming
-    both = stored.select(*keys, "row", "deliveries").unionByName(incoming)
-    return both.groupBy(*keys).agg(
-        F.min_by(F.col("row"), F.col(f"row.{order_col}")).alias("row"),
-        F.sum("deliveries").alias("deliveries"),
-    )

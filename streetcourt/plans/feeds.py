@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streetcourt.operators import merge, profiling, validation
 from streetcourt.sources.csv import csv_scan, csv_scan_typed
 from streetcourt.sources.tables import read_table, shared_work_dir
-from streetcourt.sources.versioned import VersionedTable
+from streetcourt.sources.versioned import MergeOnReadTable, VersionedTable
 
 TICKET_TEXT_COLUMNS = (
     "summons_number", "plate_id", "registration_state", "plate_type", "issue_date", "violation_code",
@@ -105,24 +105,47 @@ def _day_range(days: Sequence[dt.date], time_col: str) -> Column:
     return (F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end))
 
 
+def ticket_versions_table(spark: SparkSession, root: str) -> MergeOnReadTable:
+    """The latest version of each summons, kept at ``root`` as a base plus daily deltas."""
+    keys = ["summons_number"]
+    return MergeOnReadTable(
+        spark,
+        root,
+        collapse=lambda batch: merge.collapse_latest(batch, keys, "loaded_at"),
+        combine=lambda rows: merge.combine_latest(rows, keys, "loaded_at"),
+    )
+
+
+def shot_table(spark: SparkSession, root: str) -> MergeOnReadTable:
+    """One row per shot key (the first delivery) with its delivery count, kept at ``root``."""
+    keys = list(SHOT_KEYS)
+    return MergeOnReadTable(
+        spark,
+        root,
+        collapse=lambda batch: merge.collapse_first(batch, keys, "loaded_at"),
+        combine=lambda rows: merge.combine_first(rows, keys, "loaded_at"),
+    )
+
+
 def apply_daily_batches(
     spark: SparkSession,
     feed: DataFrame,
-    table_root: str,
-    merge_fn: Callable[[DataFrame | None, DataFrame], DataFrame],
+    table: MergeOnReadTable,
     time_col: str = "loaded_at",
     batches_per_commit: int = 1,
+    compact_every: int = 8,
     max_commits: int | None = None,
-) -> VersionedTable:
-    """Merge ``feed`` into the table at ``table_root`` one UTC load day at a time, oldest first.
-
-    Days already recorded in the table's commit log are skipped, so rerunning is harmless
-    and a stopped run resumes at the first unapplied day.  ``batches_per_commit`` lets
-    consecutive days share one merge when backfilling history; because a merge keeps
-    the latest (or first) row per key, the result equals applying the days one by one.
-    ``max_commits`` stops early, as a scheduler would between runs.
+) -> MergeOnReadTable:
+    """Apply ``feed`` to ``table`` one UTC load day at a time, oldest first.
+
+    Each commit collapses its rows per key and appends them as a delta, so it reads and
+    writes only the batch; every ``compact_every`` deltas are folded into a new base.
+    Days already in the table's logs are skipped, so rerunning is harmless and a stopped
+    run resumes at the first unapplied day.  ``batches_per_commit`` lets consecutive days
+    share one delta when backfilling history; because the merge keeps the latest (or
+    first) row per key, the result equals applying the days one by one.  ``max_commits``
+    stops early, as a scheduler would between runs.
     """
-    table = VersionedTable(spark, table_root)
     done = table.applied_batches()
     pending = [d for d in feed_days(spark, feed, time_col) if d.isoformat() not in done]
     commits = 0
@@ -130,14 +153,14 @@ def apply_daily_batches(
         if max_commits is not None and commits >= max_commits:
             break
         chunk = pending[i:i + batches_per_commit]
-        batch = feed.where(_day_range(chunk, time_col))
-        merged = merge_fn(table.read(), batch)
-        table.commit(merged, [d.isoformat() for d in chunk])
+        table.apply(feed.where(_day_range(chunk, time_col)), [d.isoformat() for d in chunk])
         commits += 1
+        if table.pending_deltas() >= compact_every:
+            table.compact()
     return table
 
 
-def latest_ticket_versions(table: VersionedTable) -> DataFrame:
+def latest_ticket_versions(table: MergeOnReadTable) -> DataFrame:
     """Result view of the latest-version ticket table."""
     stored = table.read()
     return stored.select(
@@ -158,13 +181,7 @@ def upsert_ticket_amendments(
     """Merge the ticket feed day by day into a table with the latest version of each summons."""
     root = table_root or shared_work_dir(spark, "latest_tickets")
     feed = read_table(spark, tables_dir, "parking_tickets")
-    table = apply_daily_batches(
-        spark,
-        feed,
-        root,
-        lambda stored, batch: merge.merge_latest(stored, batch, ["summons_number"], "loaded_at"),
-        batches_per_commit=batches_per_commit,
-    )
+    table = apply_daily_batches(spark, feed, ticket_versions_table(spark, root), batches_per_commit=batches_per_commit)
     return latest_ticket_versions(table)
 
 
@@ -180,13 +197,7 @@ def shot_feed_upsert(
     """
     root = table_root or shared_work_dir(spark, "shot_table")
     feed = read_table(spark, tables_dir, "shot_logs")
-    table = apply_daily_batches(
-        spark,
-        feed,
-        root,
-        lambda stored, batch: merge.merge_first(stored, batch, list(SHOT_KEYS), "loaded_at"),
-        batches_per_commit=batches_per_commit,
-    )
+    table = apply_daily_batches(spark, feed, shot_table(spark, root), batches_per_commit=batches_per_commit)
     return (
         table.read()
         .groupBy("game_id")

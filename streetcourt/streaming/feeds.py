@@ -104,10 +104,10 @@ def start_ticket_quarantine(spark, source_dir, schema, paths: StreamPaths, trigg
 
 def start_latest_ticket_versions(spark, source_dir, schema, paths: StreamPaths, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
     """Merge every micro-batch into the table of latest versions per summons."""
+    from streetcourt.plans.feeds import ticket_versions_table
+
     feed = feed_stream(spark, source_dir, schema, max_files_per_trigger)
-    writer = sinks.merge_writer(
-        paths.table, lambda stored, batch: merge.merge_latest(stored, batch, ["summons_number"], "loaded_at")
-    )
+    writer = sinks.delta_writer(ticket_versions_table, paths.table)
     return _start(feed, paths, writer, "append", trigger, "latest_ticket_versions")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetcourt.sources.versioned import AppendLog, VersionedTable
+from streetcourt.sources.versioned import AppendLog, MergeOnReadTable, VersionedTable
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -41,6 +41,22 @@ def merge_writer(table_root: str, merge_fn: Callable[[DataFrame | None, DataFram
     return write
 
 
+def delta_writer(table_factory: Callable[..., MergeOnReadTable], table_root: str, compact_every: int = 8) -> BatchFn:
+    """Append each micro-batch to a merge-on-read table as a delta; compact every few deltas.
+
+    A micro-batch costs work in proportion to its own rows; a replayed batch id is
+    skipped by the table's log.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = table_factory(batch.sparkSession, table_root)
+        table.apply(batch, [str(batch_id)])
+        if table.pending_deltas() >= compact_every:
+            table.compact()
+
+    return write
+
+
 def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
     """Merge function for update-mode aggregates: updated keys replace their stored rows."""
 

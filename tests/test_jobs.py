@@ -139,16 +139,18 @@ def test_dedupe_and_latest_versions(spark, odd_dir, odd_frames, scratch):
 def test_upsert_resumes_and_ignores_reruns(spark, small_dir, scratch):
     root = f"{scratch}/resume"
     feed = spark.read.parquet(f"{small_dir}/parking_tickets.parquet")
-    from streetcourt.operators import merge
 
-    def fn(stored, batch):
-        return merge.merge_latest(stored, batch, ["summons_number"], "loaded_at")
+    def table():
+        return feeds.ticket_versions_table(spark, root)
 
-    feeds.apply_daily_batches(spark, feed, root, fn, batches_per_commit=10, max_commits=3)
-    table = feeds.apply_daily_batches(spark, feed, root, fn, batches_per_commit=10)
-    once = sorted(tuple(r) for r in feeds.latest_ticket_versions(table).collect())
-    again = feeds.apply_daily_batches(spark, feed, root, fn, batches_per_commit=10)
+    feeds.apply_daily_batches(spark, feed, table(), batches_per_commit=10, compact_every=2, max_commits=3)
+    done = feeds.apply_daily_batches(spark, feed, table(), batches_per_commit=10, compact_every=2)
+    once = sorted(tuple(r) for r in feeds.latest_ticket_versions(done).collect())
+    before = table().deltas.committed()
+    again = feeds.apply_daily_batches(spark, feed, table(), batches_per_commit=10, compact_every=2)
+    assert table().deltas.committed() == before
     assert sorted(tuple(r) for r in feeds.latest_ticket_versions(again).collect()) == once
+    assert not table().apply(feed, ["2024-07-01"])
     one_shot = feeds.upsert_ticket_amendments(spark, small_dir, table_root=f"{scratch}/oneshot", batches_per_commit=1000)
     assert sorted(tuple(r) for r in one_shot.collect()) == once
 

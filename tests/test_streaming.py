@@ -67,7 +67,7 @@ def test_quarantine_stream_routes_each_row_once(spark, scratch):
 
 def test_latest_versions_stream_matches_batch_merge(spark, scratch):
     paths, everything = _replay(spark, scratch, streams.start_latest_ticket_versions)
-    got = feeds.latest_ticket_versions(feeds.VersionedTable(spark, paths.table))
+    got = feeds.latest_ticket_versions(feeds.ticket_versions_table(spark, paths.table))
     rows = {r["summons_number"]: r for r in got.collect()}
     assert len(rows) == 10
     assert rows[1]["versions"] == 2 and rows[2]["versions"] == 1
