@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def collapse_latest(batch: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Per key: the row with the largest ``order_col`` (as ``row``) and the distinct ``order_col`` values."""
-    value_cols = [c for c in batch.columns if c not in keys]
-    return batch.groupBy(*keys).agg(
+def collapse_latest(batch: DataFrame, keys: Sequence[str], order_col: str, batch_col: str | None = None) -> DataFrame:
+    """Per key: the row with the largest ``order_col`` (as ``row``) and the distinct ``order_col`` values.
+
+    With ``batch_col`` the rows are collapsed per key within each batch.
+    """
+    group = [*keys, *([batch_col] if batch_col else [])]
+    value_cols = [c for c in batch.columns if c not in group]
+    return batch.groupBy(*group).agg(
         F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order_col)).alias("row"),
         F.count_distinct(order_col).alias("versions"),
     )
@@ -41,10 +45,14 @@ def combine_first(collapsed: DataFrame, keys: Sequence[str], order_col: str) ->
     )
 
 
-def collapse_first(batch: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Per key: the row with the smallest ``order_col`` (as ``row``) and the rows delivered."""
-    value_cols = [c for c in batch.columns if c not in keys]
-    return batch.groupBy(*keys).agg(
+def collapse_first(batch: DataFrame, keys: Sequence[str], order_col: str, batch_col: str | None = None) -> DataFrame:
+    """Per key: the row with the smallest ``order_col`` (as ``row``) and the rows delivered.
+
+    With ``batch_col`` the rows are collapsed per key within each batch.
+    """
+    group = [*keys, *([batch_col] if batch_col else [])]
+    value_cols = [c for c in batch.columns if c not in group]
+    return batch.groupBy(*group).agg(
         F.min_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order_col)).alias("row"),
         F.count(F.lit(1)).alias("deliveries"),
     )

@@ -111,7 +111,7 @@ def ticket_versions_table(spark: SparkSession, root: str) -> MergeOnReadTable:
     return MergeOnReadTable(
         spark,
         root,
-        collapse=lambda batch: merge.collapse_latest(batch, keys, "loaded_at"),
+        collapse_by=lambda batch, batch_col: merge.collapse_latest(batch, keys, "loaded_at", batch_col),
         combine=lambda rows: merge.combine_latest(rows, keys, "loaded_at"),
     )
 
@@ -122,7 +122,7 @@ def shot_table(spark: SparkSession, root: str) -> MergeOnReadTable:
     return MergeOnReadTable(
         spark,
         root,
-        collapse=lambda batch: merge.collapse_first(batch, keys, "loaded_at"),
+        collapse_by=lambda batch, batch_col: merge.collapse_first(batch, keys, "loaded_at", batch_col),
         combine=lambda rows: merge.combine_first(rows, keys, "loaded_at"),
     )
 
@@ -139,24 +139,33 @@ def apply_daily_batches(
     """Apply ``feed`` to ``table`` one UTC load day at a time, oldest first.
 
     Each commit collapses its rows per key and appends them as a delta, so it reads and
-    writes only the batch; every ``compact_every`` deltas are folded into a new base.
-    Days already in the table's logs are skipped, so rerunning is harmless and a stopped
-    run resumes at the first unapplied day.  ``batches_per_commit`` lets consecutive days
-    share one delta when backfilling history; because the merge keeps the latest (or
-    first) row per key, the result equals applying the days one by one.  ``max_commits``
-    stops early, as a scheduler would between runs.
+    writes only its own rows; deltas are folded into a new base once ``compact_every``
+    are pending.  Days already in the table's logs are skipped, so rerunning is harmless
+    and a stopped run resumes at the first unapplied day.  ``batches_per_commit`` lets
+    consecutive days share one delta; because the merge keeps the latest (or first) row
+    per key, the result equals applying the days one by one.  When several commits are
+    pending (a backfill), one job collapses and writes all of their deltas, each still
+    published by its own marker; ``max_commits`` limits how many are applied in a run.
     """
     done = table.applied_batches()
     pending = [d for d in feed_days(spark, feed, time_col) if d.isoformat() not in done]
-    commits = 0
-    for i in range(0, len(pending), max(1, batches_per_commit)):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chunk = pending[i:i + batches_per_commit]
-        table.apply(feed.where(_day_range(chunk, time_col)), [d.isoformat() for d in chunk])
-        commits += 1
-        if table.pending_deltas() >= compact_every:
-            table.compact()
+    step = max(1, batches_per_commit)
+    chunks = [pending[i:i + step] for i in range(0, len(pending), step)]
+    if max_commits is not None:
+        chunks = chunks[:max_commits]
+    if not chunks:
+        return table
+    if len(chunks) == 1:
+        table.apply(feed.where(_day_range(chunks[0], time_col)), [d.isoformat() for d in chunks[0]])
+    else:
+        first_of = {d.isoformat(): c[0].isoformat() for c in chunks for d in c}
+        day = utc_day(time_col, spark).cast("string")
+        tag = F.element_at(F.create_map(*[F.lit(x) for kv in first_of.items() for x in kv]), day)
+        days = [d for c in chunks for d in c]
+        rows = feed.where(_day_range([days[0], days[-1]], time_col)).withColumn("delta", tag).where(F.col("delta").isNotNull())
+        table.apply_many(rows, "delta", {c[0].isoformat(): [d.isoformat() for d in c] for c in chunks})
+    if table.pending_deltas() >= compact_every:
+        table.compact()
     return table
 
 
