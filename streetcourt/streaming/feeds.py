@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from streetcourt.functions.colors import normalize_color
 from streetcourt.functions.times import ticket_hour
-from streetcourt.operators import cleaning, clustering, counts, merge, rates, validation
+from streetcourt.operators import cleaning, clustering, counts, rates, validation
 from streetcourt.streaming import sinks
 
 AVAILABLE_NOW = {"availableNow": True}

@@ -1,6 +1,5 @@
 """CSV and LIBSVM round trips with small rows built here."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from streetcourt.sources.csv import csv_scan, csv_scan_typed, csv_sink

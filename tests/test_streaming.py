@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from streetcourt.plans import feeds
 from streetcourt.streaming import feeds as streams
