@@ -2,7 +2,9 @@
 
 A micro-batch can run twice when a query restarts after writing its output but before
 recording the batch as done.  Each writer therefore records the batch id with its
-output and does nothing for an id it has already committed.
+output and does nothing for an id it has already committed.  Streaming batch ids only
+grow, so the snapshot writers compare with the newest commit's id (one small read per
+batch) instead of scanning the whole log.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ def snapshot_writer(table_root: str, transform: Callable[[DataFrame], DataFrame]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table = VersionedTable(batch.sparkSession, table_root)
-        if str(batch_id) in table.applied_batches():
+        last = table.last_stream_batch()
+        if last is not None and batch_id <= last:
             return
         table.commit(transform(batch) if transform else batch, [str(batch_id)])
 
@@ -34,7 +37,8 @@ def merge_writer(table_root: str, merge_fn: Callable[[DataFrame | None, DataFram
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table = VersionedTable(batch.sparkSession, table_root)
-        if str(batch_id) in table.applied_batches():
+        last = table.last_stream_batch()
+        if last is not None and batch_id <= last:
             return
         table.commit(merge_fn(table.read(), batch), [str(batch_id)])
 
