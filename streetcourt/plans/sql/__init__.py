@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The statement for job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_result_sql() -> dict[str, str]:
     """Every statement, keyed by job name."""
     files = resources.files(__package__).iterdir()
     return {f.name[:-4]: f.read_text(encoding="utf-8") for f in sorted(files, key=lambda f: f.name) if f.name.endswith(".sql")}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streetcourt.functions import normalize_color, reorder_name, ticket_hour, title_case
 from streetcourt.functions.numbers import parse_decimal
-from tests import reference_rules as ref
+from tests import python_rules as ref
 
 
 def _apply(spark, values, expr):

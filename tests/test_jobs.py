@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from streetcourt.plans import feeds, shots, tickets, zones
-from tests import reference_rules as ref
+from tests import python_rules as ref
 
 
 @pytest.fixture(scope="module")
