@@ -84,13 +84,16 @@ def start_black_share(
 
 
 def start_pair_hit_rates(spark, source_dir, schema, paths: StreamPaths, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
-    """Fear scores per pair kept in the state store; changed pairs are merged into the table."""
+    """Fear scores per pair kept in the state store; each batch's changed pairs become a delta.
+
+    Read the current table with ``sinks.read_keyed_updates(spark, paths.table, rates.PAIR_KEYS)``.
+    """
     clean = cleaning.clean_shots(feed_stream(spark, source_dir, schema, max_files_per_trigger), null_scope="all")
     agg = clean.groupBy(*rates.PAIR_KEYS).agg(
         F.sum(F.col("fgm").cast("long")).alias("made"), F.count(F.lit(1)).alias("attempts")
     )
     agg = agg.withColumn("hit_rate", rates.ratio_column("made", "attempts"))
-    writer = sinks.merge_writer(paths.table, sinks.replace_by_key(rates.PAIR_KEYS))
+    writer = sinks.update_delta_writer(rates.PAIR_KEYS, paths.table)
     return _start(agg, paths, writer, "update", trigger, "pair_hit_rates")
 
 

@@ -61,15 +61,41 @@ def delta_writer(table_factory: Callable[..., MergeOnReadTable], table_root: str
     return write
 
 
-def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge function for update-mode aggregates: updated keys replace their stored rows."""
+def keyed_updates_table(keys: Sequence[str]) -> Callable[..., MergeOnReadTable]:
+    """Factory of a merge-on-read table for update-mode aggregates keyed by ``keys``.
+
+    Each micro-batch's updated rows carry their batch id in ``_seq``; reading keeps the
+    row with the highest ``_seq`` per key, which is the aggregate's current value.
+    """
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys]
+        newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("_seq")).alias("_r")
+        return rows.groupBy(*keys).agg(newest).select(*keys, "_r.*")
+
+    def factory(spark, root: str) -> MergeOnReadTable:
+        return MergeOnReadTable(spark, root, collapse_by=lambda batch, batch_col: batch, combine=combine)
+
+    return factory
+
+
+def update_delta_writer(keys: Sequence[str], table_root: str, compact_every: int = 8) -> BatchFn:
+    """Append each update-mode micro-batch as a delta tagged with its batch id."""
+    factory = keyed_updates_table(keys)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = factory(batch.sparkSession, table_root)
+        table.apply(batch.withColumn("_seq", F.lit(int(batch_id)).cast("long")), [str(batch_id)])
+        if table.pending_deltas() >= compact_every:
+            table.compact()
+
+    return write
 
-    def merge(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-        if stored is None:
-            return updates
-        return stored.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
 
-    return merge
+def read_keyed_updates(spark, table_root: str, keys: Sequence[str]) -> DataFrame | None:
+    """Current rows of a table written by :func:`update_delta_writer` (``_seq`` dropped)."""
+    df = keyed_updates_table(keys)(spark, table_root).read()
+    return None if df is None else df.drop("_seq")
 
 
 def partitioned_append_writer(root: str, partition_col: str) -> BatchFn:

@@ -78,3 +78,40 @@ def test_snapshot_writer_skips_replayed_batch(spark, scratch):
     write(first, 0)
     write(spark.createDataFrame([(2,)], "x int"), 0)
     assert [r["x"] for r in sinks.latest_snapshot(spark, f"{scratch}/snap").collect()] == [1]
+
+
+SHOT_SCHEMA = (
+    "game_id long, matchup string, location string, w string, final_margin int, shot_number int, period int, "
+    "game_clock string, shot_clock string, dribbles int, touch_time string, shot_dist string, pts_type int, "
+    "shot_result string, closest_defender string, closest_defender_player_id long, close_def_dist string, "
+    "fgm string, pts int, player_name string, player_id long, loaded_at timestamp"
+)
+
+
+def _shot(game, n, shooter, defender, made, day, clock="10.0"):
+    ts = dt.datetime(2024, 11, day, 9, tzinfo=dt.timezone.utc)
+    result = "made" if made == "1" else "missed"
+    return (game, "NOV 01, 2024 - AAA vs. BBB", "H", "W", 3, n, 1, "5:00", clock, 0, "1.0", "12.0", 2,
+            result, defender, 7, "3.5", made, 2 if made == "1" else 0, shooter, 8, ts)
+
+
+# Made-up shot deliveries with mixed-case names, a repeated row and a shot with no clock.
+SHOT_DELIVERIES = [
+    [_shot(1, 1, "ann lee", "Ray, Bo", "1", 1), _shot(1, 2, "ANN LEE", "ray, bo", "0", 1)],
+    [_shot(2, 1, "ann lee", "Ray, Bo", "1", 2), _shot(2, 1, "ann lee", "Ray, Bo", "1", 2)],
+    [_shot(3, 1, "cy dee", "Ray, Bo", "1", 3), _shot(3, 2, "cy dee", "Ray, Bo", "1", 3, clock=None)],
+    [_shot(4, 1, "ann lee", "Vale, Al", "0", 4)],
+]
+
+
+def test_pair_rate_stream_keeps_current_totals(spark, scratch):
+    landing = f"{scratch}/shots"
+    paths = streams.StreamPaths(checkpoint=f"{scratch}/ck", table=f"{scratch}/pairs")
+    schema = spark.createDataFrame([], SHOT_SCHEMA).schema
+    for phase in (SHOT_DELIVERIES[:2], SHOT_DELIVERIES[2:]):
+        for rows in phase:
+            spark.createDataFrame(rows, SHOT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        streams.run_to_end(streams.start_pair_hit_rates(spark, landing, schema, paths, max_files_per_trigger=1))
+    got = {(r["player_name"], r["closest_defender"]): (r["made"], r["attempts"]) for r in
+           sinks.read_keyed_updates(spark, paths.table, ["player_name", "closest_defender"]).collect()}
+    assert got == {("Ann Lee", "Bo Ray"): (3, 4), ("Cy Dee", "Bo Ray"): (1, 1), ("Ann Lee", "Al Vale"): (0, 1)}
