@@ -115,3 +115,32 @@ def test_pair_rate_stream_keeps_current_totals(spark, scratch):
     got = {(r["player_name"], r["closest_defender"]): (r["made"], r["attempts"]) for r in
            sinks.read_keyed_updates(spark, paths.table, ["player_name", "closest_defender"]).collect()}
     assert got == {("Ann Lee", "Bo Ray"): (3, 4), ("Cy Dee", "Bo Ray"): (1, 1), ("Ann Lee", "Al Vale"): (0, 1)}
+
+
+def test_windowed_counts_close_days_and_drop_late_rows(spark, scratch):
+    landing = f"{scratch}/feed"
+    paths = streams.StreamPaths(checkpoint=f"{scratch}/ck", table=f"{scratch}/days")
+
+    def tickets_on(issue, load_day, n, time="0900A"):
+        ts = dt.datetime(2024, 7, load_day, 12, tzinfo=dt.timezone.utc)
+        rows = [(i, "21", time, "BK", issue, "1", "0", "0", ts) for i in range(n)]
+        return spark.createDataFrame(rows, SCHEMA)
+
+    # Made-up deliveries: day 07/01 (3 tickets), day 07/25 (2 tickets, pushes the watermark
+    # past 07/01 with a 14-day allowance), then a late ticket for 07/01 that must be dropped.
+    deliveries = [
+        tickets_on("07/01/2024", 2, 3),
+        tickets_on("07/25/2024", 26, 2),
+        tickets_on("07/01/2024", 27, 1),
+        tickets_on("07/30/2024", 30, 1),
+    ]
+    schema = deliveries[0].schema
+    for phase in (deliveries[:2], deliveries[2:]):
+        for d in phase:
+            d.coalesce(1).write.mode("append").parquet(landing)
+        streams.run_to_end(
+            streams.start_windowed_ticket_counts(spark, landing, schema, paths, lateness="14 days", max_files_per_trigger=1)
+        )
+    days = {r["violation_day"].isoformat(): r["tickets"] for r in spark.read.parquet(paths.table).collect()}
+    assert days.get("2024-07-01") == 3
+    assert "2024-07-30" not in days
