@@ -277,18 +277,25 @@ def roster_name_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     dimension table joined after aggregation, so only one row per id meets it.
     """
     raw = shots(spark, tables_dir)
-    shooters = raw.select(
-        F.lit("shooter").alias("role"), F.col("player_id"), title_case("player_name").alias("name")
+    # Count rows per raw name first, then clean the few distinct names that remain.
+    shooters = raw.groupBy(F.lit("shooter").alias("role"), F.col("player_id"), F.col("player_name").alias("raw")).agg(
+        F.count(F.lit(1)).alias("rows")
     )
-    defenders = raw.where(F.col("closest_defender_player_id").isNotNull()).select(
-        F.lit("defender").alias("role"),
-        F.col("closest_defender_player_id").alias("player_id"),
-        reorder_name("closest_defender").alias("name"),
+    defenders = (
+        raw.where(F.col("closest_defender_player_id").isNotNull())
+        .groupBy(
+            F.lit("defender").alias("role"),
+            F.col("closest_defender_player_id").alias("player_id"),
+            F.col("closest_defender").alias("raw"),
+        )
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
+    name = F.when(F.col("role") == "shooter", title_case("raw")).otherwise(reorder_name("raw"))
     per_name = (
         shooters.unionByName(defenders)
+        .withColumn("name", name)
         .groupBy("role", "player_id", "name")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("rows").alias("rows"))
     )
     roster = read_table(spark, tables_dir, PLAYERS).select("player_id", F.col("player_name").alias("roster_name"))
     joined = per_name.join(roster, "player_id", "left")
