@@ -117,7 +117,3 @@ def read_partitioned(spark, root: str) -> DataFrame:
 
 def latest_snapshot(spark, table_root: str) -> DataFrame | None:
     return VersionedTable(spark, table_root).read()
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

@@ -171,3 +171,20 @@ def test_clean_shots_scopes(spark):
     assert cleaning.clean_shots(df, "measures").count() == 2
     row = cleaning.clean_shots(df, "all").first()
     assert (row["player_name"], row["closest_defender"], row["close_def_dist"]) == ("A B", "D C", 1.5)
+
+
+def test_row_helpers(spark):
+    df = spark.createDataFrame(
+        [(1.0, "0745P", " bk "), (float("nan"), "1205A", "WH"), (None, "bad", None)],
+        "x double, violation_time string, vehicle_color string",
+    )
+    assert cleaning.drop_nan_rows(df, ["x"]).count() == 2
+    assert cleaning.drop_null_rows(df).count() == 2
+    out = cleaning.with_color(cleaning.with_ticket_hour(df)).orderBy("violation_time").collect()
+    assert [(r["hour"], r["color"]) for r in out] == [(19, "BLACK"), (0, "WHITE"), (None, None)]
+
+
+def test_each_statement_loads():
+    from streetcourt.plans.sql import all_result_sql, result_sql
+
+    assert all(result_sql(name) == sql for name, sql in all_result_sql().items())
