@@ -37,7 +37,9 @@ def vector_clusters(spark: SparkSession, tables_dir: str, k: int = 2, seed: int
     try:
         fit = clustering.fit_kmeans(points, k, seed, tuple)
         assigned = fit.assign(points)
-        stats, _ = clustering.cluster_stats(assigned, num_features, F.col("cluster"))
+        stats = fit.stats
+        if stats is None:
+            stats, _ = clustering.cluster_stats(assigned, num_features, F.col("cluster"))
         score = clustering.silhouette_from_stats(assigned, stats, "cluster")
         rows = [(j, int(stats.count.get(j, 0)), score, [float(x) for x in c]) for j, c in enumerate(fit.centers)]
     finally:
