@@ -206,6 +206,7 @@ def ticket_cluster_centers(
 ) -> DataFrame:
     """Fitted ticket-cluster centers: street codes, hour, color slots and sizes."""
     fitted = _fit(spark, tables_dir, codes, k, seed)
+    fitted.release()
     slots = max(len(fitted.colors) - 1, 0)
     rows = [
         (j, *[float(x) for x in c[slots:slots + 4]], [float(x) for x in c[:slots]], int(fitted.fit.counts[j]))
