@@ -36,6 +36,12 @@ def test_no_python_evaluation(spark, small_dir, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+@pytest.mark.parametrize("job", JOBS + [shots.credible_shots, shots.quadrant_hit_rates, feeds.dedupe_ticket_feed], ids=lambda j: j.__name__)
+def test_no_cross_join(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, plan
+
+
 @pytest.mark.parametrize("job", [j for j in JOBS if j is not ticket_clusters.ticket_feature_vectors], ids=lambda j: j.__name__)
 def test_no_window_over_rows(spark, small_dir, job):
     assert "Window" not in _plan(job(spark, small_dir))
