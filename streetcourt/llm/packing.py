@@ -37,7 +37,7 @@ CLOSING_ID = 0
 #: Pieces of one length are numbered in this many groups, so no length fills a single task.
 NUMBERING_GROUPS = 256
 #: Words whose ids a Python worker remembers at most.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -45,10 +45,14 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words.
 
-    The tokenizer splits at white space before it merges anything, so the ids of a text are
-    those of its words in order.
+    The tokenizer lower-cases, splits at white space and between a letter and punctuation, and
+    only then merges.  So the ids of a text are those of its words in order, and the ids of a
+    word with closing punctuation are those of its lower-case letters and of the punctuation.
     """
 
+    #: Closing punctuation; the characters of special tokens (<, |, >) and apostrophes stay.
+    CLOSING = b".,;:!?$#%&*"
+
     def __init__(self, model_path: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
 
@@ -59,19 +63,31 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         words = text.encode().split()
-        ids_of = self.ids_of
-        unseen = [w for w in set(words) if w not in ids_of]
+        unseen = set(words).difference(self.ids_of)
         if unseen:
-            if len(ids_of) + len(unseen) > self.remembered:
-                ids_of.clear()
-                unseen = list(set(words))
-            for word, encoded in zip(unseen, self._encode_words(unseen), strict=True):
-                ids_of[word] = encoded
-        return b"".join(map(ids_of.__getitem__, words))
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        for encoding in self.model.encode_batch([w.decode() for w in words], add_special_tokens=False):
-            yield np.array(encoding.ids, "<u4").tobytes()
+            if len(self.ids_of) + 2 * len(unseen) > self.remembered:
+                self.ids_of.clear()
+                unseen = set(words)
+            self._learn(unseen)
+        return b"".join(map(self.ids_of.__getitem__, words))
+
+    def _learn(self, words: set[bytes]) -> None:
+        parts_of = {word: self._parts(word) for word in words}
+        parts = list({part for parts in parts_of.values() for part in parts}.difference(self.ids_of))
+        encodings = self.model.encode_batch_fast([part.decode() for part in parts], add_special_tokens=False)
+        for part, encoding in zip(parts, encodings, strict=True):
+            self.ids_of[part] = np.array(encoding.ids, "<u4").tobytes()
+        for word, parts in parts_of.items():
+            self.ids_of[word] = b"".join(map(self.ids_of.__getitem__, parts))
+
+    def _parts(self, word: bytes) -> tuple[bytes, ...]:
+        """Pieces of ``word`` that the tokenizer encodes independently."""
+        if b"<" in word:
+            return (word,)
+        letters = word.rstrip(self.CLOSING)
+        if letters != word and letters and letters.decode()[-1].isalpha():
+            return letters.lower(), word[len(letters) :]
+        return (word.lower(),)
 
 
 @lru_cache(maxsize=2)
