@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streetcourt.llm import decontamination, exact_dedup, packing, simhash, token_counts
+from streetcourt.llm import decontamination, exact_dedup, language_model, line_dedup, packing, simhash, token_counts
 from streetcourt.sources.tables import read_table
 
 
@@ -36,3 +36,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and the group of near-duplicates they belong to."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_hash")
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages of several lines that earlier documents have."""
+    return line_dedup.drop_repeated_chunks(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and their log10 probability under a model of nine tenths of them."""
+    return language_model.score_texts(read_table(spark, tables_dir, "documents"))
