@@ -8,7 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streetcourt.llm import decontamination, exact_dedup, language_model, line_dedup, packing, simhash, token_counts
+from streetcourt.llm import (
+    decontamination,
+    exact_dedup,
+    html_text,
+    language_model,
+    line_dedup,
+    packing,
+    quality,
+    simhash,
+    token_counts,
+)
 from streetcourt.sources.tables import read_table
 
 
@@ -46,3 +56,15 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and their log10 probability under a model of nine tenths of them."""
     return language_model.score_texts(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and their quality, as learned from three quarters of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    return quality.quality_scores(documents, quality.train(documents, read_table(spark, tables_dir, "labels")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web pages and their main text."""
+    pages = read_table(spark, tables_dir, "pages")
+    return html_text.main_text(pages, html_text.train(pages))
