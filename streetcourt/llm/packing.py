@@ -22,6 +22,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ CLOSING_ID = 0
 NUMBERING_GROUPS = 256
 #: Words whose ids a Python worker remembers at most.
 REMEMBERED_WORDS = 1_000_000
+TEXTS_AT_A_TIME = 256
+WORDS_AT_A_TIME = 1_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -59,26 +62,48 @@ class WordEncoder:
         self.model = Tokenizer.from_file(model_path)
         self.remembered = remembered
         self.ids_of: dict[bytes, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = text.encode().split()
-        unseen = set(words).difference(self.ids_of)
+        vocabulary = self.model.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        word_lists = [text.encode().split() for text in texts]
+        words = set().union(*word_lists)
+        unseen = words.difference(self.ids_of)
         if unseen:
             if len(self.ids_of) + 2 * len(unseen) > self.remembered:
                 self.ids_of.clear()
-                unseen = set(words)
+                unseen = words
             self._learn(unseen)
-        return b"".join(map(self.ids_of.__getitem__, words))
+        return [b"".join(map(self.ids_of.__getitem__, words)) for words in word_lists]
 
     def _learn(self, words: set[bytes]) -> None:
         parts_of = {word: self._parts(word) for word in words}
-        parts = list({part for parts in parts_of.values() for part in parts}.difference(self.ids_of))
-        encodings = self.model.encode_batch_fast([part.decode() for part in parts], add_special_tokens=False)
-        for part, encoding in zip(parts, encodings, strict=True):
-            self.ids_of[part] = np.array(encoding.ids, "<u4").tobytes()
-        for word, parts in parts_of.items():
-            self.ids_of[word] = b"".join(map(self.ids_of.__getitem__, parts))
+        parts = set().union(*parts_of.values()).difference(self.ids_of)
+        plain = [part for part in parts if part.decode().isalpha()]
+        for first in range(0, len(plain), WORDS_AT_A_TIME):
+            self._learn_plain(plain[first : first + WORDS_AT_A_TIME])
+        self._learn_each(list(parts.difference(self.ids_of)))
+        for word, (letters, *closing) in parts_of.items():
+            self.ids_of[word] = self.ids_of[letters] + self.ids_of[closing[0]] if closing else self.ids_of[letters]
+
+    def _learn_plain(self, words: list[bytes]) -> None:
+        """Learn words of letters from one text that holds them all.
+
+        Each of them ends with the only id in it that ends a word.  A letter whose lower case
+        is more than a letter breaks this, and the words are then left to ``_learn_each``.
+        """
+        ids = np.array(self.model.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) == len(words):
+            encoded = ids.tobytes()
+            self.ids_of.update(zip(words, (encoded[i:j] for i, j in pairwise([0, *ends])), strict=True))
+
+    def _learn_each(self, words: list[bytes]) -> None:
+        encodings = self.model.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        for word, encoding in zip(words, encodings, strict=True):
+            self.ids_of[word] = np.array(encoding.ids, "<u4").tobytes()
 
     def _parts(self, word: bytes) -> tuple[bytes, ...]:
         """Pieces of ``word`` that the tokenizer encodes independently."""
@@ -115,11 +140,13 @@ def token_pieces(
         size = 4 * sequence_tokens
         for batch in batches:
             rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = encoder.encode(text) + closing
-                for piece, at in enumerate(range(0, len(ids), size)):
-                    part = ids[at : at + size]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for first in range(0, len(batch), TEXTS_AT_A_TIME):
+                doc_ids, texts = (c.to_pylist() for c in batch.slice(first, TEXTS_AT_A_TIME).columns)
+                for doc_id, encoded in zip(doc_ids, encoder.encode(texts), strict=True):
+                    ids = encoded + closing
+                    for piece, at in enumerate(range(0, len(ids), size)):
+                        part = ids[at : at + size]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
