@@ -21,9 +21,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetcourt.llm.batches import DOCUMENTS_AT_A_TIME, small_batches
+
 WINDOW_WORDS = 10
 #: Benchmark text that is searched at a time, in bytes.
 BLOCK_BYTES = 16_000_000
@@ -103,6 +106,37 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column: str, block_bytes:
         yield block
 
 
+def _shipped(benchmark: DataFrame, id_column: str, text_column: str, block_bytes: int) -> list[Broadcast]:
+    """The benchmark's blocks, each sent to the executors on its own."""
+    context = benchmark.sparkSession.sparkContext
+    return [context.broadcast(block) for block in _blocks(benchmark, id_column, text_column, block_bytes)]
+
+
+def _hits(
+    batches: Iterator[pa.RecordBatch], text_column: str, blocks: list[Broadcast], window_words: int
+) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, set[int], set[str]]]]]:
+    """Each batch with, per text, its number of words, the places hit and the items found.
+
+    The search tables of one block exist at a time, and the words of a few texts.
+    """
+    kept = searches(blocks[0].value, window_words) if len(blocks) == 1 else None
+    for batch in small_batches(batches) if kept or not blocks else batches:
+        found: list[tuple[int, set[int], set[str]]] = [(0, set(), set()) for _ in range(len(batch))]
+        for block in blocks or [None]:
+            tables = kept or (searches(block.value, window_words) if block else [])
+            for first in range(0, len(batch), DOCUMENTS_AT_A_TIME):
+                texts = batch.column(text_column).slice(first, DOCUMENTS_AT_A_TIME).to_pylist()
+                for at, text in enumerate(texts, start=first):
+                    words = words_of(text)
+                    _, hit, items = found[at]
+                    found[at] = len(words), hit, items
+                    for table in tables:
+                        for start, owners in table.matches(words):
+                            hit.update(range(start, start + table.length))
+                            items |= owners
+        yield batch, found
+
+
 def benchmark_hits(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -117,35 +151,22 @@ def benchmark_hits(
     ``n_hit`` counts the words inside occurrences of benchmark windows.  ``items_sha256`` is
     the hash of the sorted, comma-joined ids of the items found.
     """
-    context = docs.sparkSession.sparkContext
-    blocks = [context.broadcast(b) for b in _blocks(benchmark, item_column, text_column, block_bytes)]
+    blocks = _shipped(benchmark, item_column, text_column, block_bytes)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = searches(blocks[0].value, window_words) if len(blocks) == 1 else None
-        for batch in batches:
-            documents = [words_of(text) for text in batch.column("text").to_pylist()]
-            hits: list[set[int]] = [set() for _ in documents]
-            items: list[set[str]] = [set() for _ in documents]
-            for block in blocks:
-                for search in kept or searches(block.value, window_words):
-                    for words, hit, found in zip(documents, hits, items, strict=True):
-                        for start, owners in search.matches(words):
-                            hit.update(range(start, start + search.length))
-                            found |= owners
+        for batch, found in _hits(batches, "text", blocks, window_words):
             yield pa.RecordBatch.from_pylist(
                 [
                     {
                         "doc_id": doc_id,
-                        "n_words": len(words),
+                        "n_words": n_words,
                         "n_hit": len(hit),
-                        "n_items": len(found),
-                        "items_sha256": hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(),
+                        "n_items": len(items),
+                        "items_sha256": hashlib.sha256(",".join(sorted(items)).encode()).hexdigest(),
                         "contaminated": bool(hit),
-                        "item_ids": sorted(found),
+                        "item_ids": sorted(items),
                     }
-                    for doc_id, words, hit, found in zip(
-                        batch.column("doc_id").to_pylist(), documents, hits, items, strict=True
-                    )
+                    for doc_id, (n_words, hit, items) in zip(batch.column("doc_id").to_pylist(), found, strict=True)
                 ],
                 schema=_HIT_ARROW,
             )
@@ -176,19 +197,10 @@ def drop_contaminated(
     item_column: str = "item_id",
 ) -> DataFrame:
     """The rows of ``docs`` without a word inside a benchmark window, with all their columns."""
-    context = docs.sparkSession.sparkContext
-    blocks = [context.broadcast(b) for b in _blocks(benchmark, item_column, text_column, block_bytes)]
+    blocks = _shipped(benchmark, item_column, text_column, block_bytes)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = searches(blocks[0].value, window_words) if len(blocks) == 1 else None
-        for batch in batches:
-            documents = [words_of(text) for text in batch.column(text_column).to_pylist()]
-            clean = [True] * len(documents)
-            for block in blocks:
-                for search in kept or searches(block.value, window_words):
-                    for at, words in enumerate(documents):
-                        if clean[at] and next(search.matches(words), None):
-                            clean[at] = False
-            yield batch.filter(pa.array(clean, pa.bool_()))
+        for batch, found in _hits(batches, text_column, blocks, window_words):
+            yield batch.filter(pa.array([not hit for _, hit, _ in found], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -28,6 +28,11 @@ def squeeze(text: Column) -> Column:
     )
 
 
+def known_id(id_column: str) -> Column:
+    """The id as a number, with the smallest number standing for null, so that rows join on it."""
+    return F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
+
+
 def _hashed(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
     """One row per document: id, length of the original text, squeezed text and its hashes."""
     squeezed = docs.select(
@@ -82,15 +87,13 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     survivors = text_groups(docs, id_column, text_column).select(
-        F.col("text_sha256").alias("keep_sha256"), "keep_id", "keep_chars"
+        "text_sha256", known_id("keep_id").alias("id"), F.col("keep_chars").alias("n_chars")
     )
-    rows = _hashed(docs, id_column, text_column, F.struct("*").alias("row")).drop("squeezed", "md5")
-    same = (
-        (F.col("text_sha256") == F.col("keep_sha256"))
-        & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-        & (F.col("n_chars") == F.col("keep_chars"))
+    rows = _hashed(docs, id_column, text_column, F.struct("*").alias("row")).select(
+        "text_sha256", known_id("doc_id").alias("id"), "n_chars", "row"
     )
-    repeats = Window.partitionBy("text_sha256", "doc_id").orderBy("n_chars")
+    same = ["text_sha256", "id", "n_chars"]
+    repeats = Window.partitionBy(*same).orderBy("id")  # as the join deals the rows out
     return (
         rows.join(survivors, same, "left_semi")
         .withColumn("repeat", F.row_number().over(repeats))

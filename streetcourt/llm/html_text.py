@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetcourt.llm.batches import small_batches
+
 #: Pages that the labeller is trained on at most.
 TRAINING_PAGES = 300
 
@@ -296,12 +298,12 @@ def main_text(
     """One row per page: page_id, url, text of the blocks labelled as article, n_chars."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts: list[str] = []
-            for first in range(0, len(batch), 128):
-                read = [blocks_of(html) for html in batch.column("html").slice(first, 128).to_pylist()]
-                for blocks, chances in zip(read, labeller.probabilities(read), strict=True):
-                    texts.append(" ".join(text for (_, text), chance in zip(blocks, chances, strict=True) if chance > 0.5))
+        for batch in small_batches(batches):
+            read = [blocks_of(html) for html in batch.column("html").to_pylist()]
+            texts = [
+                " ".join(text for (_, text), chance in zip(blocks, chances, strict=True) if chance > 0.5)
+                for blocks, chances in zip(read, labeller.probabilities(read), strict=True)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
             )

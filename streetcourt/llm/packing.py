@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetcourt.llm.batches import small_batches
 from streetcourt.llm.durable import durable
 
 MODEL_FILE = "word_bpe_49k.json"
@@ -39,7 +40,6 @@ CLOSING_ID = 0
 NUMBERING_GROUPS = 256
 #: Words whose ids a Python worker remembers at most.
 REMEMBERED_WORDS = 1_000_000
-TEXTS_AT_A_TIME = 256
 WORDS_AT_A_TIME = 1_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -138,15 +138,14 @@ def token_pieces(
         encoder = _encoder(model_path)
         closing = np.array([CLOSING_ID], "<u4").tobytes()
         size = 4 * sequence_tokens
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
-            for first in range(0, len(batch), TEXTS_AT_A_TIME):
-                doc_ids, texts = (c.to_pylist() for c in batch.slice(first, TEXTS_AT_A_TIME).columns)
-                for doc_id, encoded in zip(doc_ids, encoder.encode(texts), strict=True):
-                    ids = encoded + closing
-                    for piece, at in enumerate(range(0, len(ids), size)):
-                        part = ids[at : at + size]
-                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            doc_ids, texts = (column.to_pylist() for column in batch.columns)
+            for doc_id, encoded in zip(doc_ids, encoder.encode(texts), strict=True):
+                ids = encoded + closing
+                for piece, at in enumerate(range(0, len(ids), size)):
+                    part = ids[at : at + size]
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(

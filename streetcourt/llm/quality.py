@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetcourt.llm.batches import small_batches
+
 FOLDS = 4
 HELD_OUT_FOLD = 2
 ACCEPTED_SCORE = 0.7
@@ -33,6 +35,8 @@ CHUNK_BYTES = STEP_BYTES + STRIDE
 SHORTENED = 0.25
 #: Chunks that are evaluated at a time.
 BLOCK_CHUNKS = 256
+#: Texts that are scored at a time.
+TEXTS_AT_A_TIME = 64
 
 
 def chunks_of(text: str | None) -> np.ndarray:
@@ -163,9 +167,9 @@ def quality_scores(docs: DataFrame, network: ByteNetwork, id_column: str = "doc_
     """One row per document: doc_id, held_out, score (0 to 1), predicted (1: good)."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, TEXTS_AT_A_TIME):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(_in_parts(network, batch.column("text")))],
+                [batch.column("doc_id"), batch.column("held_out"), pa.array(network.scores(batch.column("text").to_pylist()))],
                 names=["doc_id", "held_out", "score"],
             )
 
@@ -182,13 +186,8 @@ def keep_good(docs: DataFrame, network: ByteNetwork, text_column: str = "text")
     """The rows of ``docs`` that the network accepts, with all their columns."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_in_parts(network, batch.column(text_column)) >= ACCEPTED_SCORE))
+        for batch in small_batches(batches, TEXTS_AT_A_TIME):
+            yield batch.filter(pa.array(network.scores(batch.column(text_column).to_pylist()) >= ACCEPTED_SCORE))
 
     return docs.mapInArrow(keep, docs.schema)
 
-
-def _in_parts(network: ByteNetwork, texts: pa.Array, part: int = 64) -> np.ndarray:
-    """Scores of ``texts``, a few at a time so that memory stays small."""
-    scores = [network.scores(texts.slice(i, part).to_pylist()) for i in range(0, len(texts), part)]
-    return np.concatenate(scores) if scores else np.zeros(0)

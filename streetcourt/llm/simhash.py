@@ -27,8 +27,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetcourt.llm.batches import small_batches
 from streetcourt.llm.components import connected_components
 from streetcourt.llm.durable import durable
+from streetcourt.llm.exact_dedup import known_id
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -58,7 +60,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_column: str, text_colum
     """One row per document: doc_id, fingerprint (the 64 bits as a signed long), text_hash."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             values = [fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()]
             bits = pa.array(np.array(values, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -238,14 +240,13 @@ def keep_one_of_each(
     """The rows of ``docs`` that stay, with all their columns: of each component the smallest doc_id."""
     marked = near_duplicates(docs, shingle_words, distance, id_column, text_column)
     first = marked.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    survivors = first.groupBy("component_id").agg(F.min("text_hash").alias("keep_hash")).withColumnRenamed("component_id", "keep_id")
+    survivors = first.groupBy(known_id("component_id").alias("id")).agg(F.min("text_hash").alias("text_hash"))
     rows = docs.select(
-        F.struct("*").alias("row"), F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash")
+        F.struct("*").alias("row"), known_id(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash")
     )
-    same = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("text_hash") == F.col("keep_hash"))
-    repeats = Window.partitionBy("id", "text_hash").orderBy("id")
+    repeats = Window.partitionBy("id", "text_hash").orderBy("id")  # as the join deals the rows out
     return (
-        rows.join(survivors, same, "left_semi")
+        rows.join(survivors, ["id", "text_hash"], "left_semi")
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
         .select("row.*")

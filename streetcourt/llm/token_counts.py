@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetcourt.llm.batches import small_batches
+
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 500
@@ -106,7 +108,7 @@ def token_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(model_path)
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens = counter.counts(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens, pa.int64())],
