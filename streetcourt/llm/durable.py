@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from streetcourt.sources.tables import checkpoint_root
+from streetcourt.sources.tables import checkpoint_root, shared_work_dir
 
 
 def durable(table: DataFrame) -> DataFrame:
@@ -14,3 +14,10 @@ def durable(table: DataFrame) -> DataFrame:
     """
     checkpoint_root(table.sparkSession)
     return table.checkpoint()
+
+
+def written(table: DataFrame) -> DataFrame:
+    """Like ``durable``, as a Parquet table: smaller on disk for tables of many narrow rows."""
+    folder = shared_work_dir(table.sparkSession, "tables")
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)

@@ -7,6 +7,7 @@ Each query takes ``(spark, tables_dir)``, where ``tables_dir`` holds the Parquet
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streetcourt.llm import (
     decontamination,
@@ -16,6 +17,7 @@ from streetcourt.llm import (
     line_dedup,
     packing,
     quality,
+    repeated_passages,
     simhash,
     token_counts,
 )
@@ -68,3 +70,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Web pages and their main text."""
     pages = read_table(spark, tables_dir, "pages")
     return html_text.main_text(pages, html_text.train(pages))
+
+
+def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, how many words repeat passages of earlier ones, and a hash of what is left."""
+    left = repeated_passages.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
