@@ -23,17 +23,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetcourt.llm.batches import small_batches
-from streetcourt.llm.durable import written
 from streetcourt.llm.exact_dedup import known_id
 
 WINDOW_WORDS = 50
 PHRASE_WORDS = 20
 #: Bits of the map of recurring phrases: 16 MB, whatever the size of the corpus.
 MAP_BITS = 2**27
+#: Documents whose windows are compared before any are shuffled.
+DOCUMENTS_COMPARED = 1_024
 _LARGEST = np.uint64(2**64 - 1)
 
 
@@ -149,34 +150,55 @@ def recurring_phrases(texts: DataFrame) -> np.ndarray:
     return found
 
 
+def _later_here(first: np.ndarray, second: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which windows (two hashes, document id) also stand in a document with a smaller id among these."""
+    order = np.lexsort((ids, second, first))
+    new = np.ones(len(order), bool)
+    new[1:] = (first[order][1:] != first[order][:-1]) | (second[order][1:] != second[order][:-1])
+    later = np.zeros(len(order), bool)
+    later[order] = ids[order] > ids[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return later
+
+
 def repeated_windows(texts: DataFrame) -> DataFrame:
-    """One row per document with repeated windows: id, text_hash, starts (first words of the windows)."""
+    """One row per document with repeated windows: id, text_hash, starts (first words of the windows).
+
+    Windows are compared among the documents at hand first.  Those found to repeat there are
+    settled, so of a window that a third of all documents share, each group of documents sends
+    one row on.  Rows are dealt out by phrase: neighbouring windows travel together and take
+    little room.
+    """
     recurs = texts.sparkSession.sparkContext.broadcast(recurring_phrases(texts))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, DOCUMENTS_COMPARED):
             run = WordRun(batch.column("text").to_pylist())
             at = run.recurring_windows(recurs.value)
             documents = run.document[at]
+            ids = batch.column("id").to_numpy()[documents]
             first, second = (
                 _rolled(run.hashes, WINDOW_WORDS, base)[at] if len(at) else run.hashes[:0]
                 for base in (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
             )
+            second = (second >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            settled = _later_here(first, second, ids) if len(at) else np.zeros(0, bool)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(first.view(np.int64)),
-                    pa.array((second >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    pa.array(batch.column("id").to_numpy()[documents]),
+                    pa.array(np.where(settled, ids, run.chosen[at].view(np.int64))),
+                    pa.array(np.where(settled, 0, first.view(np.int64))),
+                    pa.array(np.where(settled, 0, second).astype(np.int32)),
+                    pa.array(ids),
                     pa.array(batch.column("text_hash").to_numpy()[documents]),
                     pa.array((at - run.starts[documents]).astype(np.int32)),
+                    pa.array(settled),
                 ],
-                names=["window", "check", "id", "text_hash", "start"],
+                names=["dealt_by", "window", "check", "id", "text_hash", "start", "settled"],
             )
 
-    schema = "window long, check int, id long, text_hash long, start int"
-    windows = written(texts.mapInArrow(locate, schema))
-    firsts = windows.groupBy("window", "check").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    repeated = windows.join(firsts.where("first_id < last_id"), ["window", "check"]).where("id > first_id")
+    schema = "dealt_by long, window long, check int, id long, text_hash long, start int, settled boolean"
+    same = Window.partitionBy("dealt_by", "window", "check")
+    windows = texts.mapInArrow(locate, schema).repartition("dealt_by").withColumn("first_id", F.min("id").over(same))
+    repeated = windows.where("settled OR id > first_id")
     return repeated.groupBy("id", "text_hash").agg(F.collect_set("start").alias("starts"))
 
 
