@@ -34,7 +34,8 @@ from streetcourt.llm.durable import durable
 
 MODEL_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
-CLASS_WIDTH = 8
+#: Classes of lengths that patterns are made of.
+CLASSES = 256
 CLOSING_ID = 0
 #: Pieces of one length are numbered in this many groups, so no length fills a single task.
 NUMBERING_GROUPS = 256
@@ -194,11 +195,12 @@ def nonnegative_least_squares(a: np.ndarray, b: np.ndarray, rounds: int) -> np.n
     return x
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, class_width: int = CLASS_WIDTH) -> list[tuple[tuple[int, ...], int]]:
+def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Sequences as (lengths in order, how many such sequences) that use up ``histogram``."""
     left = np.zeros(capacity + 1, np.int64)
     for length, count in histogram.items():
         left[length] = count
+    class_width = max(1, capacity // CLASSES)
     classes = -(-capacity // class_width)
     plan: list[tuple[tuple[int, ...], int]] = []
     if capacity % class_width == 0 and left.sum():
