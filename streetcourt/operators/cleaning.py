@@ -6,7 +6,7 @@ and filters on raw columns reach the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -22,9 +22,6 @@ SHOT_MEASURES = ("close_def_dist", "shot_clock", "shot_dist")
 SHOT_COLUMNS = ("player_name", "closest_defender", *SHOT_MEASURES, "fgm")
 DEFAULT_STREET_CODES = ("34510", "10030", "34050")
 STREET_COLUMNS = ("street_code1", "street_code2", "street_code3")
-FOCUS_PLAYERS = ("Chris Paul", "Lebron James", "James Harden", "Stephen Curry")
-# Distinct values up to this many are cleaned once and broadcast back; beyond it, per row.
-LOOKUP_MAX_VALUES = 1_000_000
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -86,28 +83,10 @@ def clean_ticket_table(raw: DataFrame, aliases: Mapping[str, str] | None = None)
     )
 
 
-def value_lookup(
-    source: DataFrame, col: str, fn: Callable[[Column], Column], max_values: int = LOOKUP_MAX_VALUES
-) -> DataFrame | None:
-    """``(raw value, fn(raw value))`` for the distinct non-null values of ``col``, or None when too many.
-
-    Names repeat on every shot, so an expensive cleaning expression pays off computed once
-    per distinct value.  The distinct values are counted first (a scan of one column) and
-    the lookup is used only when it holds at most ``max_values`` rows, a size that is safe
-    to broadcast.
-    """
-    values = source.select(F.col(col).alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
-    if values.count() > max_values:
-        return None
-    return values.select("_raw", fn(F.col("_raw")).alias("_clean"))
-
-
-def with_cleaned_value(df: DataFrame, col: str, fn: Callable[[Column], Column], lookup: DataFrame | None) -> DataFrame:
-    """Replace ``col`` by its cleaned value, from a broadcast ``lookup`` when there is one."""
-    if lookup is None:
-        return df.withColumn(col, fn(F.col(col)))
-    joined = df.join(F.broadcast(lookup), df[col] == F.col("_raw"), "left")
-    return joined.withColumn(col, F.col("_clean")).drop("_raw", "_clean")
+def clean_names(rows: DataFrame) -> DataFrame:
+    """Title-case shooters and rewrite defenders as ``First Last``; rows left without a name go."""
+    named = rows.withColumns({"player_name": title_case("player_name"), "closest_defender": reorder_name("closest_defender")})
+    return named.where(F.col("player_name").isNotNull() & F.col("closest_defender").isNotNull())
 
 
 def clean_shots(raw: DataFrame, null_scope: str = "all", keep: Sequence[str] = ("game_id",)) -> DataFrame:
@@ -122,24 +101,14 @@ def clean_shots(raw: DataFrame, null_scope: str = "all", keep: Sequence[str] = (
     if null_scope not in ("all", "measures"):
         raise ValueError(f"unknown null_scope {null_scope!r}")
     rows = drop_null_rows(raw) if null_scope == "all" else raw
-    if not raw.isStreaming:
-        # Batch input: clean each distinct name once (see value_lookup); streams clean per row.
-        rows = with_cleaned_value(rows, "player_name", title_case, value_lookup(raw, "player_name", title_case))
-        rows = with_cleaned_value(
-            rows, "closest_defender", reorder_name, value_lookup(raw, "closest_defender", reorder_name)
-        )
-    else:
-        rows = rows.withColumns(
-            {"player_name": title_case("player_name"), "closest_defender": reorder_name("closest_defender")}
-        )
-    cleaned = rows.select(
-        *[F.col(c) for c in keep],
-        F.col("player_name"),
-        F.col("closest_defender"),
+    return measured_shots(clean_names(rows), keep)
+
+
+def measured_shots(rows: DataFrame, keep: Sequence[str] = ("game_id",)) -> DataFrame:
+    """Shots with their measures as doubles and ``fgm`` as an int; names pass as they are."""
+    measured = rows.select(
+        *[F.col(c) for c in (*keep, "player_name", "closest_defender")],
         *[parse_decimal(c).alias(c) for c in SHOT_MEASURES],
         parse_int("fgm").alias("fgm"),
     )
-    ok = F.col("player_name").isNotNull() & F.col("closest_defender").isNotNull() & F.col("fgm").isNotNull()
-    for c in SHOT_MEASURES:
-        ok = ok & is_finite(c)
-    return cleaned.where(ok)
+    return measured.where(reduce(and_, [is_finite(c) for c in SHOT_MEASURES], F.col("fgm").isNotNull()))

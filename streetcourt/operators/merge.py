@@ -1,11 +1,11 @@
-"""Key-based merges: keep the latest version of each key, or keep the first delivery.
-
-``collapse_*`` turns a batch of raw rows into one row per key (the surviving row as a
-struct plus a counter); ``combine_*`` folds such collapsed rows from several batches.
-Both are one ``groupBy`` with ``max_by`` / ``min_by`` choosing the surviving row, so
-Spark aggregates partially before the shuffle and a hot key never gathers its rows in
-one task.  Because combining is associative, a table can keep a base plus appended
-deltas and fold them at read time (see ``MergeOnReadTable``).
+"""Key-based merges that give the same table however often a row is applied.
+
+Batches are collapsed before they are stored, and the stored rows of several batches fold
+into each other by the same function.  ``versions`` keeps one row per key and load time, so a
+row that is sent again, in the same batch or a later one, adds nothing.  ``deliveries`` keeps
+one row per key and load day with the rows counted that day; a day that is applied again with
+more rows replaces its earlier count.  Both aggregate partially before the shuffle, so a hot
+key never gathers its rows in one task.
 """
 
 from __future__ import annotations
@@ -16,43 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def collapse_latest(batch: DataFrame, keys: Sequence[str], order_col: str, batch_col: str | None = None) -> DataFrame:
-    """Per key: the row with the largest ``order_col`` (as ``row``) and the distinct ``order_col`` values.
+def versions(batch: DataFrame, keys: Sequence[str], order_col: str, batch_col: str | None = None) -> DataFrame:
+    """One row per key and distinct ``order_col``, the other columns in the struct ``row``.
 
-    With ``batch_col`` the rows are collapsed per key within each batch.
+    With ``batch_col`` the rows of each batch are collapsed on their own.
     """
-    group = [*keys, *([batch_col] if batch_col else [])]
-    value_cols = [c for c in batch.columns if c not in group]
-    return batch.groupBy(*group).agg(
-        F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order_col)).alias("row"),
-        F.count_distinct(order_col).alias("versions"),
-    )
+    group = [*keys, order_col, *([batch_col] if batch_col else [])]
+    return batch.groupBy(*group).agg(F.max(F.struct(*[c for c in batch.columns if c not in group])).alias("row"))
 
 
-def combine_latest(collapsed: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Fold already collapsed rows (keys, ``row``, ``versions``) into one row per key."""
-    return collapsed.groupBy(*keys).agg(
-        F.max_by(F.col("row"), F.col(f"row.{order_col}")).alias("row"),
-        F.sum("versions").alias("versions"),
-    )
+def fold_versions(stored: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Fold rows of ``versions`` from several batches."""
+    return stored.groupBy(*keys, order_col).agg(F.max("row").alias("row"))
 
 
-def combine_first(collapsed: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Fold already collapsed rows (keys, ``row``, ``deliveries``) into one row per key."""
-    return collapsed.groupBy(*keys).agg(
-        F.min_by(F.col("row"), F.col(f"row.{order_col}")).alias("row"),
-        F.sum("deliveries").alias("deliveries"),
+def latest(stored: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Per key the row with the largest ``order_col``, and how many distinct values it had."""
+    return stored.groupBy(*keys).agg(
+        F.max(order_col).alias(order_col), F.max_by("row", order_col).alias("row"), F.count(order_col).alias("versions")
     )
 
 
-def collapse_first(batch: DataFrame, keys: Sequence[str], order_col: str, batch_col: str | None = None) -> DataFrame:
-    """Per key: the row with the smallest ``order_col`` (as ``row``) and the rows delivered.
+def deliveries(batch: DataFrame, keys: Sequence[str], day_col: str, batch_col: str | None = None) -> DataFrame:
+    """One row per key and ``day_col`` with the number of rows delivered."""
+    return batch.groupBy(*keys, day_col, *([batch_col] if batch_col else [])).agg(F.count(F.lit(1)).alias("deliveries"))
 
-    With ``batch_col`` the rows are collapsed per key within each batch.
-    """
-    group = [*keys, *([batch_col] if batch_col else [])]
-    value_cols = [c for c in batch.columns if c not in group]
-    return batch.groupBy(*group).agg(
-        F.min_by(F.struct(*[F.col(c) for c in value_cols]), F.col(order_col)).alias("row"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
+
+def fold_deliveries(stored: DataFrame, keys: Sequence[str], day_col: str) -> DataFrame:
+    """Fold rows of ``deliveries``: the fullest count of a day is that of its latest application."""
+    return stored.groupBy(*keys, day_col).agg(F.max("deliveries").alias("deliveries"))

@@ -92,10 +92,10 @@ def utc_day(col: str, spark: SparkSession) -> Column:
     return F.to_date(F.to_utc_timestamp(F.col(col), tz))
 
 
-def feed_days(spark: SparkSession, feed: DataFrame, time_col: str = "loaded_at") -> list[dt.date]:
-    """The distinct UTC load dates of a feed, oldest first (one row per day reaches the driver)."""
-    days = feed.select(utc_day(time_col, spark).alias("d")).where(F.col("d").isNotNull()).distinct()
-    return [r["d"] for r in days.orderBy("d").collect()]
+def feed_days(spark: SparkSession, feed: DataFrame, time_col: str = "loaded_at") -> dict[dt.date, int]:
+    """The rows of each UTC load date of a feed, oldest first (one row per day reaches the driver)."""
+    days = feed.groupBy(utc_day(time_col, spark).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    return {r["day"]: r["rows"] for r in days.where(F.col("day").isNotNull()).orderBy("day").collect()}
 
 
 def _day_range(days: Sequence[dt.date], time_col: str) -> Column:
@@ -106,24 +106,24 @@ def _day_range(days: Sequence[dt.date], time_col: str) -> Column:
 
 
 def ticket_versions_table(spark: SparkSession, root: str) -> MergeOnReadTable:
-    """The latest version of each summons, kept at ``root`` as a base plus daily deltas."""
+    """Every version of each summons, kept at ``root`` as a base plus daily deltas."""
     keys = ["summons_number"]
     return MergeOnReadTable(
         spark,
         root,
-        collapse_by=lambda batch, batch_col: merge.collapse_latest(batch, keys, "loaded_at", batch_col),
-        combine=lambda rows: merge.combine_latest(rows, keys, "loaded_at"),
+        collapse_by=lambda batch, batch_col: merge.versions(batch, keys, "loaded_at", batch_col),
+        combine=lambda rows: merge.fold_versions(rows, keys, "loaded_at"),
     )
 
 
 def shot_table(spark: SparkSession, root: str) -> MergeOnReadTable:
-    """One row per shot key (the first delivery) with its delivery count, kept at ``root``."""
-    keys = list(SHOT_KEYS)
+    """Each shot key with the rows delivered for it per load day, kept at ``root``."""
+    keys, day = list(SHOT_KEYS), utc_day("loaded_at", spark)
     return MergeOnReadTable(
         spark,
         root,
-        collapse_by=lambda batch, batch_col: merge.collapse_first(batch, keys, "loaded_at", batch_col),
-        combine=lambda rows: merge.combine_first(rows, keys, "loaded_at"),
+        collapse_by=lambda batch, batch_col: merge.deliveries(batch.withColumn("load_day", day), keys, "load_day", batch_col),
+        combine=lambda rows: merge.fold_deliveries(rows, keys, "load_day"),
     )
 
 
@@ -140,42 +140,38 @@ def apply_daily_batches(
 
     Each commit collapses its rows per key and appends them as a delta, so it reads and
     writes only its own rows; deltas are folded into a new base once ``compact_every``
-    are pending.  Days already in the table's logs are skipped, so rerunning is harmless
-    and a stopped run resumes at the first unapplied day.  ``batches_per_commit`` lets
-    consecutive days share one delta; because the merge keeps the latest (or first) row
-    per key, the result equals applying the days one by one.  When several commits are
+    are pending.  The table's log names each applied day with its number of rows: a day
+    that has not changed is skipped, so rerunning is harmless and a stopped run resumes at
+    the first unapplied day, and a day that has gained rows since is applied again.
+    ``batches_per_commit`` lets consecutive days share one delta.  When several commits are
     pending (a backfill), one job collapses and writes all of their deltas, each still
     published by its own marker; ``max_commits`` limits how many are applied in a run.
     """
     done = table.applied_batches()
-    pending = [d for d in feed_days(spark, feed, time_col) if d.isoformat() not in done]
+    ids = {day: f"{day.isoformat()}-{rows}" for day, rows in feed_days(spark, feed, time_col).items()}
+    pending = [day for day, batch in ids.items() if batch not in done]
     step = max(1, batches_per_commit)
     chunks = [pending[i:i + step] for i in range(0, len(pending), step)]
     if max_commits is not None:
         chunks = chunks[:max_commits]
     if not chunks:
         return table
-    if len(chunks) == 1:
-        table.apply(feed.where(_day_range(chunks[0], time_col)), [d.isoformat() for d in chunks[0]])
-    else:
-        first_of = {d.isoformat(): c[0].isoformat() for c in chunks for d in c}
-        day = utc_day(time_col, spark).cast("string")
-        tag = F.element_at(F.create_map(*[F.lit(x) for kv in first_of.items() for x in kv]), day)
-        days = [d for c in chunks for d in c]
-        rows = feed.where(_day_range([days[0], days[-1]], time_col)).withColumn("delta", tag).where(F.col("delta").isNotNull())
-        table.apply_many(rows, "delta", {c[0].isoformat(): [d.isoformat() for d in c] for c in chunks})
+    tag_of = {day.isoformat(): ids[chunk[0]] for chunk in chunks for day in chunk}
+    day = utc_day(time_col, spark).cast("string")
+    tag = F.element_at(F.create_map(*[F.lit(x) for pair in tag_of.items() for x in pair]), day)
+    rows = feed.where(_day_range([chunks[0][0], chunks[-1][-1]], time_col)).withColumn("delta", tag)
+    table.apply_many(rows.where(F.col("delta").isNotNull()), "delta", {ids[c[0]]: [ids[d] for d in c] for c in chunks})
     if table.pending_deltas() >= compact_every:
         table.compact()
     return table
 
 
 def latest_ticket_versions(table: MergeOnReadTable) -> DataFrame:
-    """Result view of the latest-version ticket table."""
-    stored = table.read()
-    return stored.select(
+    """Result view of the ticket table: the latest version of each summons."""
+    return merge.latest(table.read(), ["summons_number"], "loaded_at").select(
         "summons_number",
-        F.col("row.loaded_at").alias("loaded_at"),
-        F.col("versions").cast("long").alias("versions"),
+        "loaded_at",
+        "versions",
         F.col("row.vehicle_color").alias("vehicle_color"),
         F.col("row.violation_code").alias("violation_code"),
     )
@@ -207,11 +203,8 @@ def shot_feed_upsert(
     root = table_root or shared_work_dir(spark, "shot_table")
     feed = read_table(spark, tables_dir, "shot_logs")
     table = apply_daily_batches(spark, feed, shot_table(spark, root), batches_per_commit=batches_per_commit)
-    return (
-        table.read()
-        .groupBy("game_id")
-        .agg(F.count(F.lit(1)).alias("shots"), F.sum("deliveries").cast("long").alias("received"))
-    )
+    shots = table.read().groupBy(*SHOT_KEYS).agg(F.sum("deliveries").alias("deliveries"))
+    return shots.groupBy("game_id").agg(F.count(F.lit(1)).alias("shots"), F.sum("deliveries").alias("received"))
 
 
 def ticket_load_delay(spark: SparkSession, tables_dir: str) -> DataFrame:

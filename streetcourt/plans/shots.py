@@ -46,8 +46,13 @@ def reordered_defender_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fear score per shooter and closest defender over the season."""
-    return rates.pair_hit_rates(cleaned_shots(spark, tables_dir))
+    """Fear score per shooter and closest defender over the season.
+
+    Shots are counted per pair of raw names first, so only distinct pairs are cleaned.
+    """
+    counted = rates.pair_hit_rates(cleaning.measured_shots(cleaning.drop_null_rows(shots(spark, tables_dir))))
+    totals = cleaning.clean_names(counted).groupBy(*rates.PAIR_KEYS).agg(F.sum("made").alias("made"), F.sum("attempts").alias("attempts"))
+    return totals.withColumn("hit_rate", rates.ratio_column("made", "attempts"))
 
 
 def pair_hit_rates_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Ticket clusters on chosen streets: color encoding, feature vectors and k-means.
 
-Features are the color's indicator slots followed by the three street codes and the
-hour, unscaled, so five-digit street codes dominate the distances.  Rows whose time or
+Features are the color's indicator slots, the three street codes and the hour, unscaled, so five-digit street codes dominate the distances.  Rows whose time or
 color cannot be read are dropped before fitting instead of failing the job.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,56 +62,38 @@ def color_index(kept: DataFrame) -> DataFrame:
 
 
 def one_hot(indexed: DataFrame, n_colors: int) -> DataFrame:
-    """Add ``color_encoded``: n-1 slots with a 1.0 at ``color_idx``; the last color is all zeros.
+    """Add ``color_encoded``: n-1 slots with a 1.0 at ``color_idx``; the last color is all zeros."""
+    if n_colors < 2:
+        return indexed.withColumn("color_encoded", F.array().cast("array<double>"))
+    slots = F.sequence(F.lit(0), F.lit(n_colors - 2))
+    encoded = F.transform(slots, lambda slot: (slot == F.col("color_idx")).cast("double"))
+    return indexed.withColumn("color_encoded", encoded)
 
-    The slots are written out one by one (n is known), so the expression compiles.
-    """
-    slots = max(n_colors - 1, 0)
-    idx = F.col("color_idx")
-    enc = F.array(*[F.when(idx == j, F.lit(1.0)).otherwise(F.lit(0.0)) for j in range(slots)]).cast("array<double>")
-    return indexed.withColumn("color_encoded", enc)
+
+def encoded_street_tickets(raw: DataFrame, codes: Sequence[str] = cleaning.DEFAULT_STREET_CODES) -> DataFrame:
+    """Kept tickets with ``color_idx``, and ``color_encoded`` and ``features`` as full lists."""
+    kept = kept_street_tickets(raw, codes)
+    index = color_index(kept).select("color", "color_idx")
+    encoded = one_hot(kept.join(index, "color"), index.count())
+    numbers = F.array(*[F.col(c).cast("double") for c in (*CODE_COLUMNS, "hour")])
+    return encoded.withColumn("features", F.concat("color_encoded", numbers))
 
 
 @dataclass
 class TicketClusters:
-    points: DataFrame
-    colors: list[str]
-    fit: clustering.KMeansFit
+    """Clustered tickets; ``centers`` and ``sizes`` are in the order of the cluster numbers.
 
-    @property
-    def assigned(self) -> DataFrame:
-        return self.fit.assign(self.points)
+    A center lists the three street codes, the hour and the color slots.
+    """
+
+    assigned: DataFrame
+    centers: list[list[float]]
+    sizes: list[int]
 
     def silhouette(self) -> float | None:
-        # Street codes are large numbers; scoring relative to the first center keeps
-        # the squared norms small, which the silhouette expansion needs for precision.
-        if not self.fit.centers:
+        if sum(size > 0 for size in self.sizes) < 2:
             return None
-        origin = self.fit.centers[0]
-        shifted = self.assigned.withColumn(
-            "features", F.array(*[F.get("features", i) - F.lit(float(v)) for i, v in enumerate(origin)])
-        )
-        dim = len(origin)
-        stats, _ = clustering.cluster_stats(shifted, dim, F.col("cluster"))
-        return clustering.silhouette_from_stats(shifted, stats, "cluster")
-
-    def release(self) -> None:
-        self.points.unpersist()
-
-
-def encoded_street_tickets(
-    raw: DataFrame, codes: Sequence[str] = cleaning.DEFAULT_STREET_CODES
-) -> tuple[DataFrame, list[str]]:
-    """Kept tickets with ``color_idx``, ``color_encoded`` and ``features``, and the colors in index order."""
-    kept = kept_street_tickets(raw, codes)
-    index = color_index(kept)
-    colors = [r["color"] for r in index.orderBy("color_idx").select("color").collect()]
-    indexed = kept.join(index.select("color", "color_idx"), "color", "inner")
-    encoded = one_hot(indexed, len(colors))
-    features = F.concat(
-        F.col("color_encoded"), F.array(*[F.col(c).cast("double") for c in (*CODE_COLUMNS, "hour")])
-    )
-    return encoded.withColumn("features", features), colors
+        return ClusteringEvaluator(featuresCol="vector", predictionCol="cluster").evaluate(self.assigned)
 
 
 def fit_ticket_clusters(
@@ -118,16 +103,31 @@ def fit_ticket_clusters(
     seed: int = TICKET_SEED,
     max_iter: int = 300,
 ) -> TicketClusters:
-    """Encode, cache and cluster the target-street tickets; clusters numbered by street codes."""
-    encoded, colors = encoded_street_tickets(raw, codes)
-    slots = max(len(colors) - 1, 0)
-    points = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def key(center: list[float]) -> tuple:
-        return (center[slots], center[slots + 1], center[slots + 2], center[slots + 3], *center[:slots])
+    """Cluster the target-street tickets; clusters are numbered by street codes.
 
-    fit = clustering.fit_kmeans(points, k, seed, key, max_iter=max_iter)
-    return TicketClusters(points=points, colors=colors, fit=fit)
+    A ticket's color is one entry of a sparse vector, so the work per ticket does not grow
+    with the number of colors.  Without tickets there are no clusters.
+    """
+    kept = kept_street_tickets(raw, codes)
+    indexed = kept.join(color_index(kept).select("color", "color_idx"), "color").persist(StorageLevel.MEMORY_AND_DISK)
+    if indexed.isEmpty():
+        return TicketClusters(indexed.withColumn("cluster", F.lit(0)), [], [])
+    numbers = [*CODE_COLUMNS, "hour"]
+    several = indexed.where("color_idx > 0").limit(1).count() > 0
+    if several:
+        encoder = OneHotEncoder(inputCol="color_idx", outputCol="color_slots").fit(indexed)
+        indexed, numbers = encoder.transform(indexed), [*numbers, "color_slots"]
+    points = VectorAssembler(inputCols=numbers, outputCol="vector").transform(indexed)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=clustering.SETTLED, featuresCol="vector", predictionCol="found").fit(points)
+    if model.summary.numIter >= max_iter:
+        warnings.warn(f"k-means has not settled after {max_iter} rounds", stacklevel=2)
+    centers = [[float(x) for x in center] for center in model.clusterCenters()]
+    order = sorted(range(len(centers)), key=centers.__getitem__)
+    number = F.element_at(F.array(*[F.lit(order.index(j)) for j in range(len(order))]), F.col("found") + 1)
+    sizes = model.summary.clusterSizes
+    return TicketClusters(
+        model.transform(points).withColumn("cluster", number), [centers[j] for j in order], [int(sizes[j]) for j in order]
+    )
 
 
 def _fit(spark: SparkSession, tables_dir: str, codes, k: int = 4, seed: int = TICKET_SEED) -> TicketClusters:
@@ -145,7 +145,7 @@ def color_one_hot(
     spark: SparkSession, tables_dir: str, codes: Sequence[str] = cleaning.DEFAULT_STREET_CODES
 ) -> DataFrame:
     """Each kept target-street ticket's color as indicator slots, the last color dropped."""
-    encoded, _ = encoded_street_tickets(tickets(spark, tables_dir), codes)
+    encoded = encoded_street_tickets(tickets(spark, tables_dir), codes)
     return encoded.select("summons_number", "loaded_at", "color", "color_encoded")
 
 
@@ -153,7 +153,7 @@ def ticket_feature_vectors(
     spark: SparkSession, tables_dir: str, codes: Sequence[str] = cleaning.DEFAULT_STREET_CODES
 ) -> DataFrame:
     """Each kept target-street ticket's unscaled feature vector."""
-    encoded, _ = encoded_street_tickets(tickets(spark, tables_dir), codes)
+    encoded = encoded_street_tickets(tickets(spark, tables_dir), codes)
     return encoded.select("summons_number", "loaded_at", "features")
 
 
@@ -206,12 +206,7 @@ def ticket_cluster_centers(
 ) -> DataFrame:
     """Fitted ticket-cluster centers: street codes, hour, color slots and sizes."""
     fitted = _fit(spark, tables_dir, codes, k, seed)
-    fitted.release()
-    slots = max(len(fitted.colors) - 1, 0)
-    rows = [
-        (j, *[float(x) for x in c[slots:slots + 4]], [float(x) for x in c[:slots]], int(fitted.fit.counts[j]))
-        for j, c in enumerate(fitted.fit.centers)
-    ]
+    rows = [(j, *center[:4], center[4:], size) for j, (center, size) in enumerate(zip(fitted.centers, fitted.sizes))]
     schema = T.StructType(
         [T.StructField("cluster", T.IntegerType())]
         + [T.StructField(c, T.DoubleType()) for c in (*CODE_COLUMNS, "hour")]

@@ -23,13 +23,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write tables, stream checkpoints and lineage cuts only under this folder, so
     everything they leave behind is on storage every executor can reach.  When the
-    setting is absent (a local session) the warehouse folder is used instead and
-    registered as the checkpoint folder.
+    setting is absent, a local session uses its warehouse folder instead and registers it as
+    the checkpoint folder; on a cluster that folder may exist on one machine only, so the
+    setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = os.path.join(warehouse, "_streetcourt_checkpoints")
         spark.sparkContext.setCheckpointDir(root)
@@ -38,7 +41,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def shared_work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` inside the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, job, uuid.uuid4().hex)
+    return os.path.join(checkpoint_root(spark), job, uuid.uuid4().hex)

@@ -199,7 +199,7 @@ def start_streaming_kmeans(
 
     def update(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         sp = batch.sparkSession
-        if stored is None:
+        if stored is None or stored.isEmpty():  # also after batches without a shot
             if initial_centers:
                 centers = [list(c) for c in initial_centers]
             else:

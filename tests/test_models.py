@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from streetcourt.operators import cleaning
 from streetcourt.plans import shots, ticket_clusters, vectors, zones
 
 
@@ -160,3 +161,36 @@ def test_focus_players_keep_all_player_maxima(spark, small_dir):
     high = shots.focus_player_shots(spark, small_dir, players=top, clock_flag=1)
     assert high.where("above_mid_shot_clock != 1").count() == 0
     assert high.count() == flagged.where(F.col("player_name").isin(top) & (F.col("above_mid_shot_clock") == 1)).count()
+
+
+def _street_tickets(spark, rows):
+    """Made-up tickets on a target street: (number, time, color)."""
+    data = [(n, None, time, color, "34510", "0", str(n % 7)) for n, time, color in rows]
+    columns = "summons_number long, loaded_at timestamp, violation_time string, vehicle_color string"
+    return spark.createDataFrame(data, f"{columns}, street_code1 string, street_code2 string, street_code3 string")
+
+
+def test_ticket_clusters_with_many_colors(spark):
+    raw = _street_tickets(spark, [(i, f"{1 + i % 11:02d}00A", f"color {i % 700}") for i in range(2100)])
+    fitted = ticket_clusters.fit_ticket_clusters(raw)
+    rows = fitted.assigned.groupBy("cluster").agg(F.count("*").alias("n"), F.avg("hour").alias("hour")).collect()
+    assert {r["cluster"]: r["n"] for r in rows} == dict(enumerate(fitted.sizes))
+    for r in rows:
+        assert fitted.centers[r["cluster"]][3] == pytest.approx(r["hour"], abs=1e-4)
+        assert len(fitted.centers[r["cluster"]]) == 4 + 699
+    assert -1 <= fitted.silhouette() <= 1
+
+
+def test_ticket_clusters_without_readable_rows_or_with_one_color(spark):
+    none = ticket_clusters.fit_ticket_clusters(_street_tickets(spark, [(1, "bad", "BK"), (2, None, "WH")]))
+    assert (none.centers, none.assigned.count(), none.silhouette()) == ([], 0, None)
+    one = ticket_clusters.fit_ticket_clusters(_street_tickets(spark, [(i, f"{1 + i % 11:02d}00A", "BK") for i in range(50)]))
+    assert sum(one.sizes) == 50 and len(one.centers[0]) == 4
+
+
+def test_cleaning_shots_starts_no_job(spark, small_dir):
+    spark.sparkContext.setJobGroup("building", "building a report")
+    raw = shots.shots(spark, small_dir)
+    before = len(spark.sparkContext.statusTracker().getJobIdsForGroup("building"))
+    cleaning.clean_shots(raw)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("building")) == before

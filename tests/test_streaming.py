@@ -144,3 +144,30 @@ def test_windowed_counts_close_days_and_drop_late_rows(spark, scratch):
     days = {r["violation_day"].isoformat(): r["tickets"] for r in spark.read.parquet(paths.table).collect()}
     assert days.get("2024-07-01") == 3
     assert "2024-07-30" not in days
+
+
+def test_a_ticket_sent_again_in_a_later_batch_is_one_version(spark, scratch):
+    write = sinks.delta_writer(feeds.ticket_versions_table, f"{scratch}/tickets", compact_every=2)
+    batch = _tickets(spark, 1, [(1, "0900A", "BK"), (2, "0915A", "WH")])
+    for batch_id, rows in enumerate([batch, batch.where("summons_number = 1"), batch.limit(0), batch]):
+        write(rows, batch_id)
+        write(rows, batch_id)
+    latest = feeds.latest_ticket_versions(feeds.ticket_versions_table(spark, f"{scratch}/tickets")).collect()
+    assert sorted((r["summons_number"], r["versions"]) for r in latest) == [(1, 1), (2, 1)]
+
+
+def test_batches_without_a_usable_row(spark, scratch):
+    """Made-up shots: the first and third deliveries hold none that can be read."""
+    landing = f"{scratch}/shots"
+    schema = spark.createDataFrame([], SHOT_SCHEMA).schema
+    bad = [_shot(1, 1, "ann lee", "Ray, Bo", "x", 1)]
+    good = [_shot(2, n, "ann lee", "Ray, Bo", "1", 2, clock=f"{n}.0") for n in range(1, 9)]
+    pairs = streams.StreamPaths(checkpoint=f"{scratch}/ck", table=f"{scratch}/pairs")
+    zones = streams.StreamPaths(checkpoint=f"{scratch}/ck2", table=f"{scratch}/zones")
+    for rows in (bad, good, bad):
+        spark.createDataFrame(rows, SHOT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        streams.run_to_end(streams.start_pair_hit_rates(spark, landing, schema, pairs))
+        streams.run_to_end(streams.start_streaming_kmeans(spark, landing, schema, zones, k=2))
+    found = sinks.read_keyed_updates(spark, pairs.table, ["player_name", "closest_defender"]).collect()
+    assert [(r["made"], r["attempts"]) for r in found] == [(8, 8)]
+    assert sinks.latest_snapshot(spark, zones.table).count() == 2
