@@ -130,10 +130,6 @@ def fit_ticket_clusters(
     )
 
 
-def _fit(spark: SparkSession, tables_dir: str, codes, k: int = 4, seed: int = TICKET_SEED) -> TicketClusters:
-    return fit_ticket_clusters(tickets(spark, tables_dir), codes, k, seed)
-
-
 def color_index_report(
     spark: SparkSession, tables_dir: str, codes: Sequence[str] = cleaning.DEFAULT_STREET_CODES
 ) -> DataFrame:
@@ -164,9 +160,10 @@ def street_ticket_clusters(
     k: int = 4,
     seed: int = TICKET_SEED,
     color: str = "BLACK",
+    fitted: TicketClusters | None = None,
 ) -> DataFrame:
     """Per ticket cluster: tickets, tickets for ``color`` cars, and the silhouette."""
-    fitted = _fit(spark, tables_dir, codes, k, seed)
+    fitted = fitted or fit_ticket_clusters(tickets(spark, tables_dir), codes, k, seed)
     score = fitted.silhouette()
     per_cluster = fitted.assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("tickets"),
@@ -183,9 +180,10 @@ def cluster_street_counts(
     codes: Sequence[str] = cleaning.DEFAULT_STREET_CODES,
     k: int = 4,
     seed: int = TICKET_SEED,
+    fitted: TicketClusters | None = None,
 ) -> DataFrame:
     """Tickets per cluster and target street code; a ticket counts once per distinct code it carries."""
-    fitted = _fit(spark, tables_dir, codes, k, seed)
+    fitted = fitted or fit_ticket_clusters(tickets(spark, tables_dir), codes, k, seed)
     code_list = F.array(*[F.lit(c) for c in codes])
     carried = F.array_distinct(
         F.filter(F.array(*[F.col(f"raw_{c}") for c in CODE_COLUMNS]), lambda x: F.array_contains(code_list, x))
@@ -203,9 +201,10 @@ def ticket_cluster_centers(
     codes: Sequence[str] = cleaning.DEFAULT_STREET_CODES,
     k: int = 4,
     seed: int = TICKET_SEED,
+    fitted: TicketClusters | None = None,
 ) -> DataFrame:
     """Fitted ticket-cluster centers: street codes, hour, color slots and sizes."""
-    fitted = _fit(spark, tables_dir, codes, k, seed)
+    fitted = fitted or fit_ticket_clusters(tickets(spark, tables_dir), codes, k, seed)
     rows = [(j, *center[:4], center[4:], size) for j, (center, size) in enumerate(zip(fitted.centers, fitted.sizes))]
     schema = T.StructType(
         [T.StructField("cluster", T.IntegerType())]

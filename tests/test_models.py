@@ -194,3 +194,26 @@ def test_cleaning_shots_starts_no_job(spark, small_dir):
     before = len(spark.sparkContext.statusTracker().getJobIdsForGroup("building"))
     cleaning.clean_shots(raw)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("building")) == before
+
+
+def test_one_fit_serves_all_reports(spark, small_dir, monkeypatch):
+    fitted = zones.comfort_zones(spark, small_dir)
+    grouped = ticket_clusters.fit_ticket_clusters(ticket_clusters.tickets(spark, small_dir))
+    sizes = {r["cluster"]: r["shots"] for r in zones.comfort_zone_centers(spark, small_dir).collect()}
+
+    def refuse(*args, **options):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(zones, "fit_comfort_zones", refuse)
+    monkeypatch.setattr(ticket_clusters, "fit_ticket_clusters", refuse)
+    centers = zones.comfort_zone_centers(spark, small_dir, fitted=fitted).collect()
+    assert {r["cluster"]: r["shots"] for r in centers} == sizes
+    assert [[r[c] for c in zones.FEATURES] for r in centers] == fitted.fit.centers
+    rates = zones.shot_comfort_zones(spark, small_dir, fitted=fitted).groupBy("cluster").agg(F.sum("attempts").alias("n"))
+    assert {r["cluster"]: r["n"] for r in rates.collect()} == sizes
+    exported = zones.export_zone_predictions(spark, small_dir, fitted=fitted).groupBy("cluster").count()
+    assert {r["cluster"]: r["count"] for r in exported.collect()} == sizes
+    assert zones.best_cluster_zone_per_player(spark, small_dir, fitted=fitted).count() > 0
+    assert ticket_clusters.ticket_cluster_centers(spark, small_dir, fitted=grouped).count() == len(grouped.centers)
+    assert ticket_clusters.street_ticket_clusters(spark, small_dir, fitted=grouped).count() == len(grouped.centers)
+    assert ticket_clusters.cluster_street_counts(spark, small_dir, fitted=grouped).count() > 0
