@@ -3,7 +3,7 @@
 from streetcourt.functions.colors import DEFAULT_COLOR_ALIASES, normalize_color
 from streetcourt.functions.names import reorder_name, title_case
 from streetcourt.functions.numbers import is_ascii_digits, parse_decimal, parse_int
-from streetcourt.functions.times import ticket_hour
+from streetcourt.functions.times import ticket_hour, violation_timestamp
 
 __all__ = [
     "DEFAULT_COLOR_ALIASES",
@@ -14,4 +14,5 @@ __all__ = [
     "parse_decimal",
     "parse_int",
     "ticket_hour",
+    "violation_timestamp",
 ]

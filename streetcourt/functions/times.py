@@ -35,3 +35,16 @@ def ticket_hour(time_col: Column | str, strict: bool = False) -> Column:
     if strict:
         hour = F.when(hour.between(0, 23), hour)
     return hour.cast("int")
+
+
+def violation_timestamp(
+    date_col: str = "issue_date", time_col: str = "violation_time", loaded_col: str = "loaded_at"
+) -> Column:
+    """The moment of a violation, from its date, hour and minutes.
+
+    Null when the date or time cannot be read, and when the moment lies after the load time.
+    """
+    hour = F.lpad(ticket_hour(time_col, strict=True).cast("string"), 2, "0")
+    text = F.concat_ws(" ", F.col(date_col), F.concat(hour, F.lit(":"), F.substring(time_col, 3, 2)))
+    moment = F.try_to_timestamp(text, F.lit("MM/dd/yyyy HH:mm"))
+    return F.when(moment <= F.col(loaded_col), moment)

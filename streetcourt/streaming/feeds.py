@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from streetcourt.functions.colors import normalize_color
-from streetcourt.functions.times import ticket_hour
+from streetcourt.functions.times import ticket_hour, violation_timestamp
 from streetcourt.operators import cleaning, clustering, counts, rates, validation
 from streetcourt.streaming import sinks
 
@@ -126,16 +126,6 @@ def start_zone_scoring(
     return _start(agg, paths, sinks.snapshot_writer(paths.table), "complete", trigger, "zone_scoring")
 
 
-def event_time(spark_df: DataFrame) -> DataFrame:
-    """Add ``event_ts``: the violation's date and time; unreadable or future-of-load times are null."""
-    hour = ticket_hour("violation_time", strict=True)
-    text = F.concat_ws(
-        " ", F.col("issue_date"), F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":"), F.substring("violation_time", 3, 2))
-    )
-    ts = F.try_to_timestamp(text, F.lit("MM/dd/yyyy HH:mm"))
-    return spark_df.withColumn("event_ts", F.when(ts <= F.col("loaded_at"), ts))
-
-
 def start_windowed_ticket_counts(
     spark,
     source_dir,
@@ -152,7 +142,7 @@ def start_windowed_ticket_counts(
     lies after their load time never enter.  Closed days are appended to a Parquet
     table whose own log makes the output exactly once.
     """
-    feed = event_time(feed_stream(spark, source_dir, schema, max_files_per_trigger))
+    feed = feed_stream(spark, source_dir, schema, max_files_per_trigger).withColumn("event_ts", violation_timestamp())
     daily = (
         feed.where(F.col("event_ts").isNotNull())
         .withWatermark("event_ts", lateness)
