@@ -34,6 +34,8 @@ TRAINING_PAGES = 300
 
 #: Elements whose content is never shown as text, or not as part of the page.
 UNSHOWN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea"}
+#: Elements that can stand in a ``head``; any other ends it, as ``</head>`` may be left out.
+IN_HEAD = {"html", "head", "title", "base", "link", "meta", "style", "script", "noscript", "noframes", "template"}
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -66,6 +68,11 @@ def blocks_of(html: str | None) -> list[Block]:
     text: list[str] = []
     html = html or ""
 
+    def leave_head(tag: str) -> None:
+        open_tags = [t for t, _ in path]
+        if "head" in open_tags and "template" not in open_tags and (open_tags[-1] == "head" or tag == "body"):
+            del path[open_tags.index("head") :]
+
     def end_block() -> None:
         words = _SPACE.sub(" ", unescape("".join(text))).strip()
         text.clear()
@@ -78,8 +85,14 @@ def blocks_of(html: str | None) -> list[Block]:
         tag = (token[2] or "").lower()
         if not tag:
             if not token[0].startswith(("<!", "<?")):
+                if token[0].strip():
+                    leave_head("")
                 text.append(token[0])
             continue
+        if not token[1] and tag not in IN_HEAD:
+            if tag == "body":
+                end_block()
+            leave_head(tag)
         if tag in VOID:
             text.append(" ")
             continue
