@@ -13,8 +13,11 @@ from streetcourt.llm import (
     decontamination,
     exact_dedup,
     html_text,
+    importance,
     language_model,
     line_dedup,
+    merkle,
+    mixture,
     packing,
     quality,
     repeated_passages,
@@ -76,3 +79,27 @@ def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents, how many words repeat passages of earlier ones, and a hash of what is left."""
     left = repeated_passages.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and their rank among the tenth that was drawn to look like the benchmark."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and how many of their words a mix of all sources by weight takes."""
+    return mixture.mix(read_table(spark, tables_dir, "documents")).drop("copies", "spans")
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with their leaf in a Merkle tree, its roots, and whether a tampered copy would be found out.
+
+    The copy that is verified has one character too many noted for about every seventh document.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    noted = F.when(tampered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    checked = merkle.manifest(documents, received={"n_chars": noted})
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified"
+    )
