@@ -1,15 +1,42 @@
-"""Tickets over time: what amendments correct, and vehicles that are ticketed again and again."""
+"""Tickets over time: versions and what they correct, vehicles ticketed again, and what they are ticketed for."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streetcourt.functions.times import violation_timestamp
+from streetcourt.functions.colors import normalize_color
+from streetcourt.functions.times import ticket_hour, violation_timestamp
+from streetcourt.plans.feeds import utc_day
 from streetcourt.plans.tickets import tickets
+from streetcourt.sources.tables import shared_work_dir
 
 UNREADABLE_PLATE = "BLANKPLATE"
 CORRECTED_FIELDS = ("vehicle_color", "violation_code")
+VEHICLE = ("plate_id", "registration_state")
+PLACE_AND_HOUR = ("violation_county", "violation_precinct", "hour")
+#: A day's sketch takes about 2 ** SKETCH_BITS bytes at most and errs by 1.6 %, one standard deviation.
+SKETCH_BITS = 12
+#: MLlib rounds the least number of rows up; a little less keeps it from rounding a whole number up.
+SUPPORT_SLACK = 1 - 1e-9
+
+
+def readable_plate() -> Column:
+    """True where a ticket names its vehicle."""
+    return F.col("plate_id").rlike(r"\S") & (F.col("plate_id") != UNREADABLE_PLATE)
+
+
+def vehicle_tickets(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    """One row per summons of a readable plate: its vehicle, violation time and the columns ``more``.
+
+    A summons counts as its latest version.  Those without a violation time before their
+    load time are left out.
+    """
+    version = F.struct(*VEHICLE, "issue_date", "violation_time", "loaded_at", *more)
+    latest = tickets(spark, tables_dir).groupBy("summons_number").agg(F.max_by(version, "loaded_at").alias("version"))
+    timed = latest.select("version.*").where(readable_plate()).select(*VEHICLE, violation_timestamp().alias("time"), *more)
+    return timed.where(F.col("time").isNotNull())
 
 
 def amendment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,15 +68,10 @@ def repeat_offender_plates(spark: SparkSession, tables_dir: str, days: int = 30)
     Tickets of the same minute are counted together first, so the busiest vehicle has no more
     rows to put in order than there are minutes.
     """
-    vehicle = ["plate_id", "registration_state"]
-    version = F.struct(*vehicle, "issue_date", "violation_time", "loaded_at")
-    latest = tickets(spark, tables_dir).groupBy("summons_number").agg(F.max_by(version, "loaded_at").alias("version"))
-    readable = F.col("plate_id").rlike(r"\S") & (F.col("plate_id") != UNREADABLE_PLATE)
-    timed = latest.select("version.*").where(readable).select(*vehicle, violation_timestamp().alias("time"))
-    minutes = timed.where(F.col("time").isNotNull()).groupBy(*vehicle, "time").agg(F.count(F.lit(1)).alias("tickets"))
+    minutes = vehicle_tickets(spark, tables_dir).groupBy(*VEHICLE, "time").agg(F.count(F.lit(1)).alias("tickets"))
     leaves = F.col("time") + F.make_dt_interval(F.lit(days))
     steps = minutes.select(
-        *vehicle,
+        *VEHICLE,
         F.inline(
             F.array(
                 F.struct(F.col("time").alias("moment"), F.col("tickets").alias("change")),
@@ -58,12 +80,12 @@ def repeat_offender_plates(spark: SparkSession, tables_dir: str, days: int = 30)
         ),
     )
     # at the same moment tickets join before others leave: both ends of a window count
-    so_far = Window.partitionBy(*vehicle).orderBy("moment", F.desc("change")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*VEHICLE).orderBy("moment", F.desc("change")).rowsBetween(Window.unboundedPreceding, 0)
     joins = F.col("change") > 0
     return (
         steps.withColumn("current", F.sum("change").over(so_far))
         .where(joins)
-        .groupBy(*vehicle)
+        .groupBy(*VEHICLE)
         .agg(
             F.sum("change").alias("tickets"),
             F.min("moment").alias("first_time"),
@@ -72,3 +94,153 @@ def repeat_offender_plates(spark: SparkSession, tables_dir: str, days: int = 30)
         )
         .where("tickets > 1")
     )
+
+
+def version_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The version of each summons that was valid when each month ended, UTC.
+
+    The last version loaded in a month holds until the end of the month before the next one's.
+    Only these are put in order, so a summons sent again and again has one row for each month.
+    The months that loaded anything, a few for each year, reach the driver.
+    """
+    month = F.trunc(utc_day("loaded_at", spark), "month").alias("month")
+    feed = tickets(spark, tables_dir).select("summons_number", "loaded_at", *CORRECTED_FIELDS, month)
+    months = [r["month"] for r in feed.select("month").distinct().orderBy("month").collect()]
+    last = feed.groupBy("summons_number", "month").agg(F.max_by(F.struct("loaded_at", *CORRECTED_FIELDS), "loaded_at").alias("version"))
+    replaced = F.lead("month").over(Window.partitionBy("summons_number").orderBy("month"))
+    ends = F.filter(
+        F.array(*[F.lit(m) for m in months]).cast("array<date>"),
+        lambda end: (end >= F.col("month")) & (F.col("replaced").isNull() | (end < F.col("replaced"))),
+    )
+    held = last.withColumn("replaced", replaced).select("summons_number", F.explode(ends).alias("month"), "version.*")
+    return held.select("summons_number", "month", "loaded_at", *CORRECTED_FIELDS)
+
+
+def plate_sessions(spark: SparkSession, tables_dir: str, gap_days: int = 7) -> DataFrame:
+    """Bursts of two or more tickets on one vehicle, each at most ``gap_days`` after the one before.
+
+    Violation times are whole minutes, so a session that stays open a second longer includes a
+    ticket exactly ``gap_days`` later.
+    """
+    minutes = vehicle_tickets(spark, tables_dir).groupBy(*VEHICLE, "time").agg(F.count(F.lit(1)).alias("tickets"))
+    sessions = minutes.groupBy(*VEHICLE, F.session_window("time", f"{gap_days} days 1 second").alias("session")).agg(
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.sum("tickets").alias("tickets")
+    )
+    return sessions.where("tickets > 1").drop("session")
+
+
+def ticket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets by county, precinct and hour, with every subtotal and the grand total.
+
+    ``by_...`` tells which columns a row is split by, so a null there is a group and elsewhere
+    means all.  Tickets are counted once, and the subtotals add these counts up.
+    """
+    rows = tickets(spark, tables_dir).withColumn("hour", ticket_hour("violation_time"))
+    finest = rows.groupBy(*PLACE_AND_HOUR).agg(F.count(F.lit(1)).alias("tickets"))
+    split_by = {name: name.removeprefix("violation_") for name in PLACE_AND_HOUR}
+    totals = finest.cube(*PLACE_AND_HOUR).agg(
+        F.sum("tickets").alias("tickets"), *[(F.grouping(name) == 0).alias(f"by_{short}") for name, short in split_by.items()]
+    )
+    return totals.select(*[f"by_{short}" for short in split_by.values()], *PLACE_AND_HOUR, "tickets")
+
+
+def store_vehicle_sketches(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Write one sketch of the ticketed vehicles for each day to the new folder ``path``: day, sketch.
+
+    Sketches have a limited size and can be merged, whatever vehicles their days share.
+    """
+    named = tickets(spark, tables_dir).where(readable_plate()).withColumn("time", violation_timestamp())
+    state = F.coalesce(F.concat(F.lit("="), F.col("registration_state")), F.lit(""))
+    vehicles = named.where(F.col("time").isNotNull()).select(
+        F.to_date("time").alias("day"), F.concat("plate_id", F.lit("\n"), state).alias("vehicle")
+    )
+    vehicles.groupBy("day").agg(F.hll_sketch_agg("vehicle", SKETCH_BITS).alias("sketch")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def distinct_vehicles(sketches: DataFrame, periods: DataFrame) -> DataFrame:
+    """``periods`` (first_day, last_day) with ``vehicles``, the estimated number of different ones ticketed.
+
+    Only the stored ``sketches`` are read.  A period without tickets is left out.
+    """
+    days = periods.distinct().select(
+        "first_day", "last_day", F.explode(F.sequence("first_day", "last_day", F.expr("interval 1 day"))).alias("day")
+    )
+    merged = days.join(sketches, "day").groupBy("first_day", "last_day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("first_day", "last_day", F.hll_sketch_estimate("sketch").cast("double").alias("vehicles"))
+
+
+def distinct_plates_any_period(
+    spark: SparkSession, tables_dir: str, days: int = 30, sketches_path: str | None = None
+) -> DataFrame:
+    """For each day with tickets, the different vehicles ticketed on it or the ``days`` - 1 days before."""
+    path = sketches_path or shared_work_dir(spark, "vehicle_sketches")
+    sketches = store_vehicle_sketches(spark, tables_dir, path)
+    periods = sketches.select(F.date_sub("day", days - 1).alias("first_day"), F.col("day").alias("last_day"))
+    return distinct_vehicles(sketches, periods).select(F.col("last_day").alias("day"), "vehicles")
+
+
+def violation_baskets(spark: SparkSession, tables_dir: str, min_share: float = 0.02) -> DataFrame:
+    """Violations and colors found together on at least ``min_share`` of the vehicles ticketed more than once.
+
+    ``lift`` says how much more often they meet than if each came on its own.  Only the single
+    items that are frequent enough reach the driver, at most 1 / ``min_share`` for each item
+    that a vehicle has on average.
+    """
+    code = F.when(F.col("violation_code").rlike(r"\S"), F.concat(F.lit("code "), F.col("violation_code")))
+    color = normalize_color("vehicle_color")
+    color = F.when(color != "", F.concat(F.lit("color "), color))
+    baskets = (
+        vehicle_tickets(spark, tables_dir, "violation_code", "vehicle_color")
+        .groupBy(*VEHICLE)
+        .agg(F.count(F.lit(1)).alias("tickets"), F.concat(F.collect_set(code), F.collect_set(color)).alias("items"))
+        .where("tickets > 1")
+        .select("items")
+        .persist()
+    )
+    try:
+        vehicles = baskets.count()
+        found = FPGrowth(minSupport=min_share * SUPPORT_SLACK).fit(baskets).freqItemsets.persist()
+    finally:
+        baskets.unpersist()
+    frequent = found.where(F.col("freq") / F.lit(max(vehicles, 1)) >= min_share)
+    shares = {r["items"][0]: r["freq"] / vehicles for r in frequent.where(F.size("items") == 1).collect()}
+    share_of = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]) if shares else F.lit(None).cast("map<string,double>")
+    by_chance = F.aggregate("items", F.lit(1.0), lambda product, item: product * F.element_at(share_of, item))
+    return frequent.where(F.size("items") > 1).select(
+        F.array_sort("items").alias("items"), F.col("freq").alias("vehicles"), (F.col("freq") / F.lit(max(vehicles, 1)) / by_chance).alias("lift")
+    )
+
+
+def violation_sequences(spark: SparkSession, tables_dir: str, min_share: float = 0.02) -> DataFrame:
+    """Lists of violations that follow each other on at least ``min_share`` of the vehicles ticketed more than once.
+
+    Other violations may lie between them, and violations of the same minute follow in no order.
+    """
+    code = F.when(F.col("violation_code").rlike(r"\S"), F.col("violation_code"))
+    minutes = (
+        vehicle_tickets(spark, tables_dir, "violation_code")
+        .groupBy(*VEHICLE, "time")
+        .agg(F.count(F.lit(1)).alias("tickets"), F.collect_set(code).alias("codes"))
+    )
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("time", "codes"))), lambda minute: minute["codes"])
+    histories = (
+        minutes.groupBy(*VEHICLE)
+        .agg(F.sum("tickets").alias("tickets"), in_order.alias("sequence"))
+        .where("tickets > 1")
+        .select(F.filter("sequence", lambda codes: F.size(codes) > 0).alias("sequence"))
+        .persist()
+    )
+    try:
+        vehicles = histories.count()
+        # the longest history bounds the length of what can follow
+        longest = histories.agg(F.max(F.size("sequence"))).first()[0] or 1
+        miner = PrefixSpan(minSupport=min_share * SUPPORT_SLACK, maxPatternLength=max(longest, 1))
+        found = miner.findFrequentSequentialPatterns(histories).persist()
+        found.count()
+    finally:
+        histories.unpersist()
+    one_by_one = (F.size("sequence") > 1) & F.forall("sequence", lambda codes: F.size(codes) == 1)
+    return found.where(one_by_one & (F.col("freq") / F.lit(max(vehicles, 1)) >= min_share)).select(
+        F.flatten("sequence").alias("codes"), F.col("freq").alias("vehicles")
+    )

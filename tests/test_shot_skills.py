@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from streetcourt.plans import shot_skills, zones
+from streetcourt.plans import shot_skills, shots, zones
 
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
@@ -66,3 +66,28 @@ def test_own_zones_match_lloyd_on_each_player(spark, tables_dir, taken):
         expected = _own_zones(np.stack(rows["features"]), rows["fgm"].to_numpy())
         assert len(found[name]) == len(expected)
         assert np.allclose(np.array(found[name], float), np.array(expected, float), atol=1e-8), name
+
+
+def test_defender_strength_matches_rounds_in_plain_python(spark, tables_dir):
+    pairs = [tuple(r)[:4] for r in shots.pair_hit_rates(spark, tables_dir).select("player_name", "closest_defender", "made", "attempts").collect()]
+    skill, ease = {p[0]: 1.0 for p in pairs}, {p[1]: 1.0 for p in pairs}
+    for _ in range(20):
+        for rating, other, own, met in ((skill, ease, 0, 1), (ease, skill, 1, 0)):
+            made, expected = dict.fromkeys(rating, 0), dict.fromkeys(rating, 0.0)
+            for pair in pairs:
+                made[pair[own]] += pair[2]
+                expected[pair[own]] += pair[3] * other[pair[met]]
+            rating.update({name: made[name] / expected[name] for name in rating if expected[name]})
+    attempts = {name: sum(p[3] for p in pairs if p[1] == name) for name in ease}
+    mean = sum(ease[name] * attempts[name] for name in ease) / sum(attempts.values())
+    found = {r["closest_defender"]: r for r in shot_skills.defender_strength(spark, tables_dir).collect()}
+    assert set(found) == set(ease)
+    for name, r in found.items():
+        assert r["attempts"] == attempts[name]
+        assert r["ease"] == pytest.approx(ease[name] / mean, rel=1e-6, abs=1e-12)
+
+
+def test_blocks_do_not_change_the_nearest_players(spark, small_dir):
+    profiles = shot_skills.shot_profiles(spark, small_dir).persist()
+    whole, parts = (sorted(map(tuple, shot_skills.nearest_profiles(profiles, 4, size).collect())) for size in (10**6, 40))
+    assert whole == parts and whole
