@@ -200,6 +200,21 @@ def close_pairs(prints: DataFrame, partitions: list[tuple[list[int], int]], dist
     return candidates.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance).select("a", "b").distinct()
 
 
+def _linked(docs: DataFrame, shingle_words: int, distance: int, id_column: str, text_column: str) -> DataFrame:
+    """One row per document: doc_id, fingerprint, text_hash, its component's root fingerprint and component_id."""
+    prints = durable(fingerprints(docs, shingle_words, id_column, text_column))
+    distinct = durable(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    rows = distinct.count()
+    partitions = allocate(bit_counts(distinct), rows, distance)
+    roots = connected_components(close_pairs(distinct, partitions, distance))
+    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    components = rooted.join(firsts, "root").select("fingerprint", "component_id", "root")
+    return prints.join(components, "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -212,17 +227,7 @@ def near_duplicates(
     Documents are linked when their fingerprints differ in at most ``distance`` bits;
     ``component_id`` is the smallest doc_id that links lead to.
     """
-    prints = durable(fingerprints(docs, shingle_words, id_column, text_column))
-    distinct = durable(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    rows = distinct.count()
-    partitions = allocate(bit_counts(distinct), rows, distance)
-    roots = connected_components(close_pairs(distinct, partitions, distance))
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = rooted.join(firsts, "root").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint").select(
+    return _linked(docs, shingle_words, distance, id_column, text_column).select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
@@ -237,10 +242,15 @@ def keep_one_of_each(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns: of each component the smallest doc_id."""
-    marked = near_duplicates(docs, shingle_words, distance, id_column, text_column)
-    first = marked.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    survivors = first.groupBy(known_id("component_id").alias("id")).agg(F.min("text_hash").alias("text_hash"))
+    """The rows of ``docs`` that stay, with all their columns: of each component the smallest doc_id.
+
+    Of a component without any doc_id one text stays.
+    """
+    linked = _linked(docs, shingle_words, distance, id_column, text_column)
+    first = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    survivors = (
+        first.groupBy("root", known_id("component_id").alias("id")).agg(F.min("text_hash").alias("text_hash")).drop("root")
+    )
     rows = docs.select(
         F.struct("*").alias("row"), known_id(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash")
     )

@@ -76,6 +76,15 @@ def test_one_of_each_near_duplicate_stays(spark, documents):
     assert kept.columns == documents.columns
 
 
+def test_texts_without_an_id_stay_apart(spark):
+    """Made-up texts: three unrelated ones and a copy, none with an id, and one that has an id and a copy without."""
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("apple", "river", "stone", "cloud")]
+    rows = [(None, text) for text in (*texts, texts[0])] + [(7, texts[3])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+    assert {r["doc_id"] for r in kept if r["text"] == texts[3]} == {7}
+
+
 def test_passages_match_brute_force(documents):
     seen, expected = {}, {}
     for row in sorted(documents.collect(), key=lambda r: r["doc_id"]):
