@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ from streetcourt.llm.batches import small_batches
 #: Pages that the labeller is trained on at most.
 TRAINING_PAGES = 300
 
+#: Blocks that the labeller reads at a time, with those added to even out the pages.
+BLOCKS_AT_A_TIME = 16_384
+
 #: Elements whose content is never shown as text, or not as part of the page.
 UNSHOWN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea"}
 #: Elements that can stand in a ``head``; any other ends it, as ``</head>`` may be left out.
@@ -54,65 +59,110 @@ OTHER_NAMES = {
     "comment", "comments", "reply", "replies", "related", "share", "social", "breadcrumb", "pagination", "copyright",
 }
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
+#: Boxes without a telling name that an article may stand in instead.
+PLAIN_BOXES = ((), ("div",), ("div", "div"), ("section",), ("table", "tr", "td"), ("div", "span"))
+#: Elements that name a block's path at most: those nearest to the root, and those nearest to the block.
+OUTER_ELEMENTS, INNER_ELEMENTS = 8, 24
+
+# A tag's attributes are read as browsers do: only a value may be quoted, and an unquoted one ends at white space.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)>"
+    r"|[^<]+|<",
+    re.S,
+)
 _NAMES = re.compile(r"(?:\bclass|\bid|\brole)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 
 Block = tuple[tuple[str, ...], str]
 
 
+class OpenElements:
+    """The elements that are open at a point of the page, innermost last."""
+
+    def __init__(self) -> None:
+        self.path: list[tuple[str, tuple[str, ...]]] = []
+        self.times: Counter[str] = Counter()
+        self.unshown = 0
+
+    def open(self, tag: str, names: tuple[str, ...]) -> None:
+        self.path.append((tag, names))
+        self.times[tag] += 1
+        self.unshown += tag in UNSHOWN
+
+    def close(self, tag: str) -> None:
+        """Close the innermost ``tag`` and all elements inside it; nothing if none is open."""
+        while self.times[tag]:
+            closed, _ = self.path.pop()
+            self.times[closed] -= 1
+            self.unshown -= closed in UNSHOWN
+            if closed == tag:
+                return
+
+    def leave_head(self, tag: str) -> None:
+        """Close the head if ``tag`` cannot stand in it; ``</head>`` may be left out."""
+        if self.times["head"] and not self.times["template"] and (self.path[-1][0] == "head" or tag == "body"):
+            self.close("head")
+
+    def names(self) -> tuple[str, ...]:
+        path = self.path
+        if len(path) > OUTER_ELEMENTS + INNER_ELEMENTS:
+            path = path[:OUTER_ELEMENTS] + path[-INNER_ELEMENTS:]
+        return tuple(name for _, names in path for name in names)
+
+
 def blocks_of(html: str | None) -> list[Block]:
     """The page's text blocks in order: (names on the path from the root, text)."""
     blocks: list[Block] = []
-    path: list[tuple[str, tuple[str, ...]]] = []
+    elements = OpenElements()
     text: list[str] = []
     html = html or ""
-
-    def leave_head(tag: str) -> None:
-        open_tags = [t for t, _ in path]
-        if "head" in open_tags and "template" not in open_tags and (open_tags[-1] == "head" or tag == "body"):
-            del path[open_tags.index("head") :]
+    last_tag_end = html.rfind(">")
 
     def end_block() -> None:
         words = _SPACE.sub(" ", unescape("".join(text))).strip()
         text.clear()
-        if words and not any(tag in UNSHOWN for tag, _ in path):
-            blocks.append((tuple(name for _, names in path for name in names), words))
+        if words and not elements.unshown:
+            blocks.append((elements.names(), words))
 
     at = 0
-    while at < len(html) and (token := _TOKEN.match(html, at)):
+    while at < len(html):
+        if at > last_tag_end:  # whatever follows is not a tag
+            if html[at:].strip():
+                elements.leave_head("")
+            text.append(html[at:])
+            break
+        token = _TOKEN.match(html, at)
         at = token.end()
         tag = (token[2] or "").lower()
         if not tag:
             if not token[0].startswith(("<!", "<?")):
                 if token[0].strip():
-                    leave_head("")
+                    elements.leave_head("")
                 text.append(token[0])
             continue
         if not token[1] and tag not in IN_HEAD:
             if tag == "body":
                 end_block()
-            leave_head(tag)
+            elements.leave_head(tag)
         if tag in VOID:
             text.append(" ")
             continue
         if tag not in INLINE:
             end_block()
-        open_tags = [t for t, _ in path]
         if token[1]:
-            if tag in open_tags:
-                del path[len(open_tags) - 1 - open_tags[::-1].index(tag) :]
+            elements.close(tag)
         elif tag not in INLINE:
-            if tag in SELF_CLOSING and tag in open_tags[-4:]:
-                del path[len(open_tags) - 1 - open_tags[::-1].index(tag) :]
+            if tag in SELF_CLOSING and tag in [t for t, _ in elements.path[-4:]]:
+                elements.close(tag)
             named = " ".join("".join(m) for m in _NAMES.findall(token[3])).lower()
-            path.append((tag, (tag, *(n for n in re.split(r"[^a-z0-9]+", named) if n))))
+            elements.open(tag, (tag, *(n for n in re.split(r"[^a-z0-9]+", named) if n)))
             if tag in RAW:
                 close = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
                 if tag == "title" or tag == "textarea":
                     text.append(html[at : close.start() if close else len(html)])
                 end_block()
-                path.pop()
+                elements.close(tag)
                 at = close.end() if close else len(html)
     end_block()
     return blocks
@@ -196,14 +246,20 @@ class BlockLabeller:
         return states, tape
 
     def probabilities(self, pages: list[list[Block]]) -> list[np.ndarray]:
-        """For each page, the probability that each of its blocks belongs to the article."""
-        filled = [i for i, page in enumerate(pages) if page]
+        """For each page, the probability that each of its blocks belongs to the article.
+
+        Pages of similar length are read together, so few steps are padding and a very long page
+        is read on its own.
+        """
         found = [np.zeros(0)] * len(pages)
-        if filled:
-            inputs, real, _ = self._inputs([self.describe(pages[i]) for i in filled])
+        by_length = sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i]), reverse=True)
+        while by_length:
+            size = max(1, BLOCKS_AT_A_TIME // len(pages[by_length[0]]))
+            together, by_length = by_length[:size], by_length[size:]
+            inputs, real, _ = self._inputs([self.describe(pages[i]) for i in together])
             states = np.concatenate([self._run(s, inputs, real)[0] for s in ("ahead", "back")], axis=2)
             score = 1 / (1 + np.exp(-(states @ self.weights["output"][:-1] + self.weights["output"][-1])))
-            for column, i in enumerate(filled):
+            for column, i in enumerate(together):
                 found[i] = score[: len(pages[i]), column]
         return found
 
@@ -218,8 +274,7 @@ class BlockLabeller:
             for i in random.integers(len(pages), size=batch):
                 page = _with_more_kinds(pages[i], words, random)
                 roles.append([told_role(names) for names, _ in page])
-                hidden = ARTICLE_NAMES if random.random() < 0.3 else set()
-                shown.append(self.describe([(_partly_hidden(names, hidden, random), text) for names, text in page]))
+                shown.append(self.describe(_less_telling(page, random)))
             for name, slope in self._slopes(shown, roles).items():
                 mean, square = moments[name]
                 mean += 0.1 * (slope - mean)
@@ -274,9 +329,16 @@ class BlockLabeller:
         return slopes
 
 
-def _partly_hidden(names: tuple[str, ...], hidden: set[str], random: np.random.Generator) -> tuple[str, ...]:
-    """``names`` without those in ``hidden`` and some others."""
-    return tuple(n for n in names if n not in hidden and random.random() > 0.2)
+def _less_telling(page: list[Block], random: np.random.Generator) -> list[Block]:
+    """``page`` with some names left out; mostly its article, and at times all else, stands in plain boxes."""
+    boxes = {}
+    for telling, share in ((ARTICLE_NAMES, 0.7), (OTHER_NAMES, 0.1)):
+        if random.random() < share:
+            unknown = [f"name{random.integers(10**6)}" for _ in range(random.integers(3))]
+            boxes |= dict.fromkeys(telling, (*PLAIN_BOXES[random.integers(len(PLAIN_BOXES))], *unknown))
+    return [
+        (tuple(shown for n in names if random.random() > 0.1 for shown in boxes.get(n, (n,))), text) for names, text in page
+    ]
 
 
 def _with_more_kinds(page: list[Block], words: list[str], random: np.random.Generator) -> list[Block]:
@@ -305,6 +367,22 @@ def train(pages: DataFrame, most_pages: int = TRAINING_PAGES, html_column: str =
     return labeller
 
 
+def article_of(blocks: list[Block], chances: np.ndarray) -> str:
+    """The text of the blocks that belong to the article, in order.
+
+    Neighbours with the same path, such as the paragraphs of a section, are judged together by
+    their mean log odds, so a very short one does not get lost among them.
+    """
+    odds = np.log(np.maximum(chances, 1e-9)) - np.log(np.maximum(1 - chances, 1e-9))
+    kept, at = [], 0
+    for _, run in groupby(blocks, key=lambda block: block[0]):
+        texts = [text for _, text in run]
+        if odds[at : at + len(texts)].mean() > 0:
+            kept += texts
+        at += len(texts)
+    return " ".join(kept)
+
+
 def main_text(
     pages: DataFrame, labeller: BlockLabeller, id_column: str = "page_id", url_column: str = "url", html_column: str = "html"
 ) -> DataFrame:
@@ -313,10 +391,7 @@ def main_text(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             read = [blocks_of(html) for html in batch.column("html").to_pylist()]
-            texts = [
-                " ".join(text for (_, text), chance in zip(blocks, chances, strict=True) if chance > 0.5)
-                for blocks, chances in zip(read, labeller.probabilities(read), strict=True)
-            ]
+            texts = [article_of(*page) for page in zip(read, labeller.probabilities(read), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
             )
