@@ -1,11 +1,11 @@
 """Removing passages of several lines that other documents already have.
 
-A document is cut into chunks of consecutive lines.  A chunk ends where a hash over two
-neighbouring lines says so, so the cuts depend on nearby content only: text inserted further
-up does not move them, and a passage shared by two documents is cut alike in both.  Of each
-chunk of two or more lines that occurs again, the first occurrence stays (smallest doc_id,
-then first place) and the others are removed.  Chunks are grouped by their MD5 hash and by
-their text, so bytes are compared before anything goes.
+A rolling hash over every two neighbouring lines tells where text recurs.  Chunks are defined by it:
+a chunk starts and ends where the recurrence does, so text inserted before or after a shared
+passage does not hide it.  Of each two neighbouring lines that occur again, the first occurrence stays
+(smallest doc_id, then first place), and chunks made of later occurrences are removed.  The text of
+all lines with the same hash is compared byte by byte before anything goes; lines whose hash stands
+for different texts stay.
 
 Everything here is a DataFrame expression.
 
@@ -16,92 +16,71 @@ alike; an empty table gives an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetcourt.llm.durable import durable
 
-#: One in this many pairs of neighbouring lines ends a chunk.
-LINES_PER_CHUNK = 4
+DOCUMENT = ("doc_id", "text_hash")
 
 
-def _chunked(docs: DataFrame, id_column: str, text_column: str, lines_per_chunk: int) -> DataFrame:
-    """doc_id, text_hash, lines, and for each chunk the number of its last line (``ends``)."""
-    lines = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"),
-        F.xxhash64(text_column).alias("text_hash"),
-        F.split(text_column, "\n").alias("lines"),
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(
+        F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text")
     )
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    cut = F.filter(
-        F.sequence(F.lit(1), F.size("lines")),
-        lambda i: (i == F.size("lines"))
-        | (F.pmod(F.xxhash64(F.get("hashes", i - 2), F.get("hashes", i - 1)), F.lit(lines_per_chunk)) == 0),
-    )
-    return hashed.withColumn("ends", F.when(F.size("lines") > 0, cut)).drop("hashes")
-
-
-def _chunks(chunked: DataFrame) -> DataFrame:
-    """One row per chunk of two or more lines: doc_id, text_hash, place, n_lines, chunk, digest."""
-    spans = F.transform(
-        "ends",
-        lambda end, i: F.struct(
-            i.alias("place"),
-            (F.coalesce(F.get("ends", i - 1), F.lit(0)) + 1).alias("first"),
-            (end - F.coalesce(F.get("ends", i - 1), F.lit(0))).alias("n_lines"),
-        ),
-    )
-    rows = chunked.withColumn("span", F.explode(F.filter(spans, lambda s: s["n_lines"] > 1)))
-    texts = rows.select(
-        "doc_id",
-        "text_hash",
-        "span.place",
-        "span.n_lines",
-        F.array_join(F.slice("lines", F.col("span.first"), F.col("span.n_lines")), "\n").alias("chunk"),
-    )
-    return texts.withColumn("digest", F.md5("chunk"))
 
 
-def drop_repeated_chunks(
-    docs: DataFrame,
-    lines_per_chunk: int = LINES_PER_CHUNK,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
+def _joined(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``texts`` with the columns of ``found``, which has at most one row for each document."""
+    other = found.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
+    return texts.join(other, texts["doc_id"].eqNullSafe(other["id"]) & (texts["text_hash"] == other["hash"]), how).drop("id", "hash")
+
+
+def repeated_pairs(texts: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, place, pair, again) of every two neighbouring lines whose hash recurs.
+
+    ``place`` counts the first of both lines from 0; ``again`` is false at the first occurrence.
+    """
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    rolling = F.zip_with(F.slice("hashes", 1, F.size("hashes") - 1), F.slice("hashes", 2, F.size("hashes")), lambda a, b: F.xxhash64(a, b))
+    several = texts.select(*DOCUMENT, hashes.alias("hashes")).where(F.size("hashes") > 1)
+    pairs = several.select(*DOCUMENT, F.posexplode(rolling).alias("place", "pair"))
+    occurrence = F.struct(*DOCUMENT, "place")
+    recurring = pairs.groupBy("pair").agg(F.min(occurrence).alias("first"), F.count("*").alias("times")).where("times > 1")
+    return pairs.join(recurring, "pair").select(*DOCUMENT, "place", "pair", (occurrence != F.col("first")).alias("again"))
+
+
+def _same_text(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The hashes in ``repeated`` that stand for one text only."""
+    places = repeated.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("place", "pair")).alias("places"))
+    lines = F.split("text", "\n")
+    held = _joined(texts, places, "inner").withColumn("lines", lines)
+    both = held.select(F.explode(F.transform("places", lambda p: F.struct(p["pair"].alias("pair"), F.slice("lines", p["place"] + 1, 2).alias("both")))))
+    return both.select("col.*").distinct().groupBy("pair").agg(F.count("*").alias("texts")).where("texts = 1").select("pair")
+
+
+def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_lines, n_removed (lines) and the text that is left."""
-    chunked = _chunked(docs, id_column, text_column, lines_per_chunk)
-    chunks = _chunks(chunked)
-    place = F.struct("doc_id", "text_hash", "place")
-    texts = chunks.groupBy("digest", "chunk").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    repeated = durable(
-        texts.groupBy("digest")
-        .agg(F.count("*").alias("texts"), F.min("first").alias("first"), F.sum("times").alias("times"))
-        .where("texts = 1 AND times > 1")
-        .select("digest", "first")
-    )
-    removed = (
-        chunks.drop("chunk")
-        .join(repeated, "digest")
-        .where(place != F.col("first"))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("place").alias("places"), F.sum("n_lines").alias("lines_removed"))
+    texts = _texts(docs, id_column, text_column)
+    repeated = durable(repeated_pairs(texts))
+    gone = (
+        repeated.where("again")
+        .join(_same_text(texts, repeated), "pair")
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_set("place").alias("places"))
+        .select(*DOCUMENT, F.array_distinct(F.concat("places", F.transform("places", lambda p: p + 1))).alias("gone"))
     )
-    removed = removed.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "places")
-    kept = F.filter(
-        F.transform("ends", lambda end, i: F.struct(i.alias("place"), F.coalesce(F.get("ends", i - 1), F.lit(0)).alias("before"), end.alias("end"))),
-        lambda s: ~F.coalesce(F.array_contains("places", s["place"]), F.lit(False)),
-    )
-    joined = chunked.join(
-        removed, chunked["doc_id"].eqNullSafe(removed["id"]) & (chunked["text_hash"] == removed["hash"]), "left"
-    ).withColumn("kept", kept)
-    n_lines = F.greatest(F.size("lines"), F.lit(0)).cast("long")
-    left = F.aggregate("kept", F.lit(0), lambda n, s: n + s["end"] - s["before"]).cast("long")
-    text = F.array_join(
-        F.flatten(F.transform("kept", lambda s: F.slice("lines", s["before"] + 1, s["end"] - s["before"]))), "\n"
-    )
-    return joined.select(
+    lines = F.split("text", "\n")
+    n_lines = F.coalesce(F.size(lines), F.lit(0)).cast("long")
+    n_removed = F.coalesce(F.size("gone"), F.lit(0)).cast("long")
+
+    def stays(line: Column, place: Column) -> Column:
+        return ~F.array_contains("gone", place)
+
+    left = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, stays), "\n"))
+    return _joined(texts, gone, "left").select(
         "doc_id",
-        n_lines.alias("n_lines"),
-        (n_lines - F.coalesce(left, F.lit(0))).alias("n_removed"),
-        text.alias("text"),
+        F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines"),
+        F.when(F.col("gone").isNull(), 0).otherwise(n_removed).alias("n_removed"),
+        left.alias("text"),
     )

@@ -1,6 +1,7 @@
 """Exact copies, near-duplicates, repeated line chunks and repeated passages against brute force."""
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -40,8 +41,6 @@ def test_fingerprints_are_majorities_of_shingle_hashes():
 
 
 def test_every_close_pair_is_found(spark):
-    import random
-
     dice = random.Random(4)
     centers = [dice.getrandbits(64) for _ in range(25)]
     prints = {c ^ sum(1 << b for b in dice.sample(range(64), k)) for c in centers for k in (0, 1, 2, 3, 4) for _ in range(3)}
@@ -99,16 +98,45 @@ def test_passages_match_brute_force(documents):
     assert any(r["n_removed"] for r in found)
 
 
-def test_repeated_chunks_go_once_they_shift(spark):
-    lines = [f"line {i} of the shared passage" for i in range(40)]
-    texts = ["\n".join(lines), "\n".join(["something new", *lines]), "only\nhere"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    first, second, third = sorted(line_dedup.drop_repeated_chunks(docs).collect())
-    assert (first["n_removed"], first["text"]) == (0, texts[0])
-    assert third["text"] == texts[2]
-    assert second["n_lines"] == 41 and second["n_removed"] >= 20
-    left = second["text"].split("\n")
-    assert len(left) == 41 - second["n_removed"] and left == [x for x in ["something new", *lines] if x in left]
+def _without_repeated_lines(texts):
+    """What plain Python leaves of each text: later occurrences of two neighbouring lines go."""
+    first, left = {}, {}
+    for doc_id in sorted(texts):
+        lines = texts[doc_id].split("\n")
+        gone = set()
+        for i, both in enumerate(zip(lines, lines[1:], strict=False)):
+            if first.setdefault(both, (doc_id, i)) != (doc_id, i):
+                gone |= {i, i + 1}
+        left[doc_id] = (len(lines), len(gone), "\n".join(line for i, line in enumerate(lines) if i not in gone))
+    return left
+
+
+def test_repeated_chunks_match_brute_force(documents):
+    texts = {r["doc_id"]: r["text"] for r in documents.collect()}
+    found = {r["doc_id"]: tuple(r)[1:] for r in line_dedup.drop_repeated_chunks(documents).collect()}
+    assert found == _without_repeated_lines(texts) and any(removed for _, removed, _ in found.values())
+
+
+def test_short_passages_inside_other_text_are_found(spark):
+    """Made-up documents: pairs of them share 2 to 6 lines at different places and nothing else."""
+    dice = random.Random(5)
+    new = lambda count: [f"line {dice.getrandbits(60)} of its own" for _ in range(count)]
+    rows, shared = [], {}
+    for pair in range(120):
+        passage = new(dice.randint(2, 6))
+        for doc_id in (2 * pair, 2 * pair + 1):
+            rows.append((doc_id, "\n".join([*new(dice.randint(0, 9)), *passage, *new(dice.randint(0, 9))])))
+        shared[2 * pair + 1] = len(passage)
+    found = line_dedup.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found if r["n_removed"]} == shared
+
+
+def test_lines_that_only_share_a_hash_stay(spark, monkeypatch):
+    """Every two lines get the same hash here, so only their bytes tell them apart."""
+    real = line_dedup.repeated_pairs
+    monkeypatch.setattr(line_dedup, "repeated_pairs", lambda texts: real(texts).withColumn("pair", F.lit(1).cast("long")))
+    docs = spark.createDataFrame([(1, "a\nb\nc"), (2, "x\na\nb"), (3, "b\nc")], "doc_id long, text string")
+    assert {r["n_removed"] for r in line_dedup.drop_repeated_chunks(docs).collect()} == {0}
 
 
 def test_odd_rows(odd_documents):
