@@ -51,7 +51,7 @@ def chunks_of(text: str | None) -> np.ndarray:
 class ByteNetwork:
     """Byte vectors, filters over two neighbouring strides, and a logistic output."""
 
-    def __init__(self, filters: int = 16, width: int = 4, seed: int = 7):
+    def __init__(self, filters: int = 48, width: int = 4, seed: int = 7):
         random = np.random.default_rng(seed)
         self.filters, self.width = filters, width
         self.weights = {
