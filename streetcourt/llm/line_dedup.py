@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from streetcourt.llm.durable import durable
 
 DOCUMENT = ("doc_id", "text_hash")
+#: Hashes that stand for several texts are sent to all tasks up to this number; there are hardly any.
+FEW_HASHES = 1_000_000
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -50,22 +52,25 @@ def repeated_pairs(texts: DataFrame) -> DataFrame:
     return pairs.join(recurring, "pair").select(*DOCUMENT, "place", "pair", (occurrence != F.col("first")).alias("again"))
 
 
-def _same_text(texts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The hashes in ``repeated`` that stand for one text only."""
+def _ambiguous(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The hashes in ``repeated`` that stand for more than one text."""
     places = repeated.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("place", "pair")).alias("places"))
     lines = F.split("text", "\n")
     held = _joined(texts, places, "inner").withColumn("lines", lines)
     both = held.select(F.explode(F.transform("places", lambda p: F.struct(p["pair"].alias("pair"), F.slice("lines", p["place"] + 1, 2).alias("both")))))
-    return both.select("col.*").distinct().groupBy("pair").agg(F.count("*").alias("texts")).where("texts = 1").select("pair")
+    return both.select("col.*").distinct().groupBy("pair").agg(F.count("*").alias("texts")).where("texts > 1").select("pair")
 
 
 def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_lines, n_removed (lines) and the text that is left."""
     texts = _texts(docs, id_column, text_column)
     repeated = durable(repeated_pairs(texts))
+    ambiguous = durable(_ambiguous(texts, repeated))
+    if ambiguous.count() <= FEW_HASHES:  # spares the shuffle by hash, in which frequent lines meet in one task
+        ambiguous = F.broadcast(ambiguous)
     gone = (
         repeated.where("again")
-        .join(_same_text(texts, repeated), "pair")
+        .join(ambiguous, "pair", "left_anti")
         .groupBy(*DOCUMENT)
         .agg(F.collect_set("place").alias("places"))
         .select(*DOCUMENT, F.array_distinct(F.concat("places", F.transform("places", lambda p: p + 1))).alias("gone"))
