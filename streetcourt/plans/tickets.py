@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetcourt.functions.colors import normalize_color
+from streetcourt.functions.colors import normalize_color, strip_unicode
 from streetcourt.functions.times import ticket_hour
 from streetcourt.operators import cleaning, counts, profiling
 from streetcourt.sources.tables import read_table, shared_work_dir
@@ -175,3 +175,22 @@ def ticket_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFra
     """The first ``n`` tickets by summons number, then load time."""
     cols = ["summons_number", "loaded_at", "violation_time", "vehicle_color", *cleaning.STREET_COLUMNS]
     return profiling.preview_rows(tickets(spark, tables_dir), n, ["summons_number", "loaded_at"], cols)
+
+
+def street_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The street that each ``street_code1`` stands for: the name most tickets with the code carry.
+
+    Case and outer white space of a name do not matter; on a tie the first name wins.  ``named`` counts
+    the tickets with that name, ``tickets`` all with the code.  Tickets are counted per code and
+    name first, so a busy street sends few rows on.
+    """
+    name = F.upper(strip_unicode(F.col("street_name")))
+    placed = tickets(spark, tables_dir).select(F.col("street_code1").alias("street_code"), name.alias("street_name"))
+    known = (strip_unicode(F.col("street_code")) != "") & (F.col("street_code") != "0") & (F.col("street_name") != "")
+    counted = placed.where(known).groupBy("street_code", "street_name").agg(F.count(F.lit(1)).alias("named"))
+    most_first = F.struct((-F.col("named")).alias("rest"), "street_name", "named")
+    return (
+        counted.groupBy("street_code")
+        .agg(F.min(most_first).alias("most"), F.sum("named").alias("tickets"))
+        .select("street_code", "most.street_name", "most.named", "tickets")
+    )
