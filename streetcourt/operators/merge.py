@@ -1,12 +1,4 @@
-"""Key-based merges that give the same table however often a row is applied.
-
-Batches are collapsed before they are stored, and the stored rows of several batches fold
-into each other by the same function.  ``versions`` keeps one row per key and load time, so a
-row that is sent again, in the same batch or a later one, adds nothing.  ``deliveries`` keeps
-one row per key and load day with the rows counted that day; a day that is applied again with
-more rows replaces its earlier count.  Both aggregate partially before the shuffle, so a hot
-key never gathers its rows in one task.
-"""
+"""The latest version of each key in a table that keeps every delivered row."""
 
 from __future__ import annotations
 
@@ -16,32 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def versions(batch: DataFrame, keys: Sequence[str], order_col: str, batch_col: str | None = None) -> DataFrame:
-    """One row per key and distinct ``order_col``, the other columns in the struct ``row``.
+def latest_versions(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Per key the row with the largest ``order_col``, and in ``versions`` how many distinct values it had.
 
-    With ``batch_col`` the rows of each batch are collapsed on their own.
+    A row that is sent again adds nothing.  Rows are merged per key and ``order_col`` first, so
+    a key that is sent again and again never gathers its rows in one task.
     """
-    group = [*keys, order_col, *([batch_col] if batch_col else [])]
-    return batch.groupBy(*group).agg(F.max(F.struct(*[c for c in batch.columns if c not in group])).alias("row"))
-
-
-def fold_versions(stored: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Fold rows of ``versions`` from several batches."""
-    return stored.groupBy(*keys, order_col).agg(F.max("row").alias("row"))
-
-
-def latest(stored: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Per key the row with the largest ``order_col``, and how many distinct values it had."""
-    return stored.groupBy(*keys).agg(
-        F.max(order_col).alias(order_col), F.max_by("row", order_col).alias("row"), F.count(order_col).alias("versions")
+    others = [c for c in rows.columns if c not in (*keys, order_col)]
+    versions = rows.groupBy(*keys, order_col).agg(F.max(F.struct(*others)).alias("row"))
+    return (
+        versions.groupBy(*keys)
+        .agg(F.max(order_col).alias(order_col), F.count(order_col).alias("versions"), F.max_by("row", order_col).alias("row"))
+        .select(*keys, order_col, "versions", "row.*")
     )
-
-
-def deliveries(batch: DataFrame, keys: Sequence[str], day_col: str, batch_col: str | None = None) -> DataFrame:
-    """One row per key and ``day_col`` with the number of rows delivered."""
-    return batch.groupBy(*keys, day_col, *([batch_col] if batch_col else [])).agg(F.count(F.lit(1)).alias("deliveries"))
-
-
-def fold_deliveries(stored: DataFrame, keys: Sequence[str], day_col: str) -> DataFrame:
-    """Fold rows of ``deliveries``: the fullest count of a day is that of its latest application."""
-    return stored.groupBy(*keys, day_col).agg(F.max("deliveries").alias("deliveries"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from streetcourt.operators import merge, profiling, validation
 from streetcourt.sources.csv import csv_scan, csv_scan_typed
-from streetcourt.sources.tables import read_table, shared_work_dir
-from streetcourt.sources.versioned import MergeOnReadTable, VersionedTable
+from streetcourt.sources.tables import read_table, shared_work_dir, table_path
+from streetcourt.sources.versioned import VersionedTable
+from streetcourt.streaming import feeds as streams
 
 TICKET_TEXT_COLUMNS = (
     "summons_number", "plate_id", "registration_state", "plate_type", "issue_date", "violation_code",
@@ -83,7 +84,7 @@ def dedupe_ticket_feed(spark: SparkSession, tables_dir: str, output_path: str |
     return table.replace(distinct_rows).select("summons_number", "loaded_at", "copies")
 
 
-# ---- daily upserts --------------------------------------------------------------------
+# ---- feeds taken in file by file --------------------------------------------------------------------
 
 
 def utc_day(col: str, spark: SparkSession) -> Column:
@@ -98,112 +99,37 @@ def feed_days(spark: SparkSession, feed: DataFrame, time_col: str = "loaded_at")
     return {r["day"]: r["rows"] for r in days.where(F.col("day").isNotNull()).orderBy("day").collect()}
 
 
-def _day_range(days: Sequence[dt.date], time_col: str) -> Column:
-    """Rows loaded from the first to the last of ``days`` (UTC); a range the Parquet scan can prune on."""
-    start = dt.datetime.combine(days[0], dt.time(), tzinfo=dt.timezone.utc)
-    end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-    return (F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end))
+def feed_history(spark: SparkSession, tables_dir: str, name: str, table_root: str | None = None) -> DataFrame:
+    """All rows of the feed ``name`` that have arrived, after taking in the files that are new since the last run.
 
-
-def ticket_versions_table(spark: SparkSession, root: str) -> MergeOnReadTable:
-    """Every version of each summons, kept at ``root`` as a base plus daily deltas."""
-    keys = ["summons_number"]
-    return MergeOnReadTable(
-        spark,
-        root,
-        collapse_by=lambda batch, batch_col: merge.versions(batch, keys, "loaded_at", batch_col),
-        combine=lambda rows: merge.fold_versions(rows, keys, "loaded_at"),
-    )
-
-
-def shot_table(spark: SparkSession, root: str) -> MergeOnReadTable:
-    """Each shot key with the rows delivered for it per load day, kept at ``root``."""
-    keys, day = list(SHOT_KEYS), utc_day("loaded_at", spark)
-    return MergeOnReadTable(
-        spark,
-        root,
-        collapse_by=lambda batch, batch_col: merge.deliveries(batch.withColumn("load_day", day), keys, "load_day", batch_col),
-        combine=lambda rows: merge.fold_deliveries(rows, keys, "load_day"),
-    )
-
-
-def apply_daily_batches(
-    spark: SparkSession,
-    feed: DataFrame,
-    table: MergeOnReadTable,
-    time_col: str = "loaded_at",
-    batches_per_commit: int = 1,
-    compact_every: int = 8,
-    max_commits: int | None = None,
-) -> MergeOnReadTable:
-    """Apply ``feed`` to ``table`` one UTC load day at a time, oldest first.
-
-    Each commit collapses its rows per key and appends them as a delta, so it reads and
-    writes only its own rows; deltas are folded into a new base once ``compact_every``
-    are pending.  The table's log names each applied day with its number of rows: a day
-    that has not changed is skipped, so rerunning is harmless and a stopped run resumes at
-    the first unapplied day, and a day that has gained rows since is applied again.
-    ``batches_per_commit`` lets consecutive days share one delta.  When several commits are
-    pending (a backfill), one job collapses and writes all of their deltas, each still
-    published by its own marker; ``max_commits`` limits how many are applied in a run.
+    The table at ``table_root`` only grows.  Its stream checkpoint knows which files were taken in,
+    so a run that was stopped goes on where it was, and running again adds nothing.
     """
-    done = table.applied_batches()
-    ids = {day: f"{day.isoformat()}-{rows}" for day, rows in feed_days(spark, feed, time_col).items()}
-    pending = [day for day, batch in ids.items() if batch not in done]
-    step = max(1, batches_per_commit)
-    chunks = [pending[i:i + step] for i in range(0, len(pending), step)]
-    if max_commits is not None:
-        chunks = chunks[:max_commits]
-    if not chunks:
-        return table
-    tag_of = {day.isoformat(): ids[chunk[0]] for chunk in chunks for day in chunk}
-    day = utc_day(time_col, spark).cast("string")
-    tag = F.element_at(F.create_map(*[F.lit(x) for pair in tag_of.items() for x in pair]), day)
-    rows = feed.where(_day_range([chunks[0][0], chunks[-1][-1]], time_col)).withColumn("delta", tag)
-    table.apply_many(rows.where(F.col("delta").isNotNull()), "delta", {ids[c[0]]: [ids[d] for d in c] for c in chunks})
-    if table.pending_deltas() >= compact_every:
-        table.compact()
-    return table
-
-
-def latest_ticket_versions(table: MergeOnReadTable) -> DataFrame:
-    """Result view of the ticket table: the latest version of each summons."""
-    return merge.latest(table.read(), ["summons_number"], "loaded_at").select(
-        "summons_number",
-        "loaded_at",
-        "versions",
-        F.col("row.vehicle_color").alias("vehicle_color"),
-        F.col("row.violation_code").alias("violation_code"),
+    root = table_root or shared_work_dir(spark, name)
+    schema = read_table(spark, tables_dir, name).schema
+    source = table_path(tables_dir, f"[{name[0]}]{name[1:]}")  # a stream takes a single file only by a pattern
+    paths = streams.StreamPaths(checkpoint=f"{root}/checkpoint", table=f"{root}/rows")
+    streams.run_to_end(streams.start_feed_table(spark, source, schema, paths))
+    return spark.read.schema(schema).parquet(paths.table)
+
+
+def latest_ticket_versions(history: DataFrame) -> DataFrame:
+    """The latest version of each summons among all rows ever delivered, in whatever order they came."""
+    rows = history.select("summons_number", "loaded_at", "vehicle_color", "violation_code")
+    return merge.latest_versions(rows, ["summons_number"], "loaded_at").select(
+        "summons_number", "loaded_at", "versions", "vehicle_color", "violation_code"
     )
 
 
-def upsert_ticket_amendments(
-    spark: SparkSession,
-    tables_dir: str,
-    table_root: str | None = None,
-    batches_per_commit: int = 31,
-) -> DataFrame:
-    """Merge the ticket feed day by day into a table with the latest version of each summons."""
-    root = table_root or shared_work_dir(spark, "latest_tickets")
-    feed = read_table(spark, tables_dir, "parking_tickets")
-    table = apply_daily_batches(spark, feed, ticket_versions_table(spark, root), batches_per_commit=batches_per_commit)
-    return latest_ticket_versions(table)
-
+def upsert_ticket_amendments(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Take in the ticket files that are new and return the latest version of each summons."""
+    return latest_ticket_versions(feed_history(spark, tables_dir, "parking_tickets", table_root))
 
-def shot_feed_upsert(
-    spark: SparkSession,
-    tables_dir: str,
-    table_root: str | None = None,
-    batches_per_commit: int = 31,
-) -> DataFrame:
-    """Load shot files day by day into a table with one row per shot key; repeats are absorbed.
 
-    Returns per game the shots stored and the input rows received.
-    """
-    root = table_root or shared_work_dir(spark, "shot_table")
-    feed = read_table(spark, tables_dir, "shot_logs")
-    table = apply_daily_batches(spark, feed, shot_table(spark, root), batches_per_commit=batches_per_commit)
-    shots = table.read().groupBy(*SHOT_KEYS).agg(F.sum("deliveries").alias("deliveries"))
+def shot_feed_upsert(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Take in the shot files that are new; per game, the shots known and the rows received for them."""
+    history = feed_history(spark, tables_dir, "shot_logs", table_root)
+    shots = history.groupBy(*SHOT_KEYS).agg(F.count(F.lit(1)).alias("deliveries"))
     return shots.groupBy("game_id").agg(F.count(F.lit(1)).alias("shots"), F.sum("deliveries").alias("received"))
 
 

@@ -8,7 +8,7 @@ running.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,21 @@ def _start(df: DataFrame, paths: StreamPaths, writer, mode: str, trigger: Mappin
     )
 
 
+def append_rows(
+    rows: DataFrame, paths: StreamPaths, trigger: Mapping | None, name: str, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
+    """Append a stream to the Parquet table at ``paths.table``; Spark's file sink writes each micro-batch exactly once."""
+    return (
+        rows.writeStream.queryName(name)
+        .format("parquet")
+        .partitionBy(*partition_by)
+        .option("path", paths.table)
+        .option("checkpointLocation", paths.checkpoint)
+        .trigger(**dict(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
 def start_ticket_hour_counts(
     spark, source_dir, schema, paths: StreamPaths, trigger=None, max_files_per_trigger=None
 ) -> StreamingQuery:
@@ -84,34 +99,28 @@ def start_black_share(
 
 
 def start_pair_hit_rates(spark, source_dir, schema, paths: StreamPaths, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
-    """Fear scores per pair kept in the state store; each batch's changed pairs become a delta.
+    """Fear scores per pair kept in the state store; each batch appends the pairs it changed.
 
-    Read the current table with ``sinks.read_keyed_updates(spark, paths.table, rates.PAIR_KEYS)``.
+    Read the current scores with ``sinks.newest_updates(spark, paths.table, rates.PAIR_KEYS)``.
     """
     clean = cleaning.clean_shots(feed_stream(spark, source_dir, schema, max_files_per_trigger), null_scope="all")
     agg = clean.groupBy(*rates.PAIR_KEYS).agg(
         F.sum(F.col("fgm").cast("long")).alias("made"), F.count(F.lit(1)).alias("attempts")
     )
     agg = agg.withColumn("hit_rate", rates.ratio_column("made", "attempts"))
-    writer = sinks.update_delta_writer(rates.PAIR_KEYS, paths.table)
-    return _start(agg, paths, writer, "update", trigger, "pair_hit_rates")
+    return _start(agg, paths, sinks.update_writer(paths.table), "update", trigger, "pair_hit_rates")
 
 
 def start_ticket_quarantine(spark, source_dir, schema, paths: StreamPaths, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
     """Validate each ticket row and append it to the clean table or the quarantine."""
     checked = validation.with_ticket_reason(feed_stream(spark, source_dir, schema, max_files_per_trigger))
     checked = checked.withColumn("status", F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
-    writer = sinks.partitioned_append_writer(paths.table, "status")
-    return _start(checked, paths, writer, "append", trigger, "ticket_quarantine")
+    return append_rows(checked, paths, trigger, "ticket_quarantine", ["status"])
 
 
-def start_latest_ticket_versions(spark, source_dir, schema, paths: StreamPaths, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
-    """Merge every micro-batch into the table of latest versions per summons."""
-    from streetcourt.plans.feeds import ticket_versions_table
-
-    feed = feed_stream(spark, source_dir, schema, max_files_per_trigger)
-    writer = sinks.delta_writer(ticket_versions_table, paths.table)
-    return _start(feed, paths, writer, "append", trigger, "latest_ticket_versions")
+def start_feed_table(spark, source_dir, schema, paths: StreamPaths, trigger=None, max_files_per_trigger=None) -> StreamingQuery:
+    """Append the rows of every new feed file, as they are, to a table that keeps the feed's history."""
+    return append_rows(feed_stream(spark, source_dir, schema, max_files_per_trigger), paths, trigger, "feed_table")
 
 
 def start_zone_scoring(
@@ -150,16 +159,7 @@ def start_windowed_ticket_counts(
         .agg(F.count(F.lit(1)).alias("tickets"))
         .select(F.to_date(F.col("day.start")).alias("violation_day"), "tickets")
     )
-    trigger = dict(trigger or AVAILABLE_NOW)
-    return (
-        daily.writeStream.queryName("windowed_ticket_counts")
-        .outputMode("append")
-        .format("parquet")
-        .option("path", paths.table)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    return append_rows(daily, paths, trigger, "windowed_ticket_counts")
 
 
 def start_streaming_kmeans(

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from streetcourt.functions.times import violation_timestamp
 from streetcourt.plans.ticket_histories import CORRECTED_FIELDS, VEHICLE, readable_plate
-from streetcourt.streaming.feeds import AVAILABLE_NOW, StreamPaths, feed_stream
+from streetcourt.streaming.feeds import StreamPaths, append_rows, feed_stream
 
 #: A micro-batch is searched for first versions in so many parts.
 BATCH_PARTS = 64
@@ -105,17 +105,6 @@ def joined_amendments(feed: DataFrame, disorder: str = "1 day") -> DataFrame:
     return joined.select("summons_number", "loaded_at", "ticket_loaded_at", *pairs)
 
 
-def _append(rows: DataFrame, paths: StreamPaths, trigger: Mapping | None, name: str) -> StreamingQuery:
-    return (
-        rows.writeStream.queryName(name)
-        .format("parquet")
-        .option("path", paths.table)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(**dict(trigger or AVAILABLE_NOW))
-        .start()
-    )
-
-
 def start_repeat_offenders(
     spark: SparkSession,
     source_dir: str,
@@ -128,7 +117,7 @@ def start_repeat_offenders(
 ) -> StreamingQuery:
     """Append vehicles to the table at ``paths.table`` as soon as they are repeat offenders."""
     feed = feed_stream(spark, source_dir, schema, max_files_per_trigger)
-    return _append(repeat_offenders(feed, tickets, days), paths, trigger, "repeat_offenders")
+    return append_rows(repeat_offenders(feed, tickets, days), paths, trigger, "repeat_offenders")
 
 
 def start_joined_amendments(
@@ -141,4 +130,4 @@ def start_joined_amendments(
 ) -> StreamingQuery:
     """Append amendments and their tickets to the table at ``paths.table`` as they arrive."""
     feed = feed_stream(spark, source_dir, schema, max_files_per_trigger)
-    return _append(joined_amendments(feed), paths, trigger, "joined_amendments")
+    return append_rows(joined_amendments(feed), paths, trigger, "joined_amendments")

@@ -2,19 +2,19 @@
 
 A micro-batch can run twice when a query restarts after writing its output but before
 recording the batch as done.  Each writer therefore records the batch id with its
-output and does nothing for an id it has already committed.  Streaming batch ids only
-grow, so the snapshot writers compare with the newest commit's id (one small read per
-batch) instead of scanning the whole log.
+output.  Streaming batch ids only grow, so the snapshot writers compare with the newest
+commit's id (one small read per batch) and do nothing for an id already committed.
+Streams that only append rows need no writer: Spark's own file sink takes them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetcourt.sources.versioned import AppendLog, MergeOnReadTable, VersionedTable
+from streetcourt.sources.versioned import VersionedTable
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -45,74 +45,23 @@ def merge_writer(table_root: str, merge_fn: Callable[[DataFrame | None, DataFram
     return write
 
 
-def delta_writer(table_factory: Callable[..., MergeOnReadTable], table_root: str, compact_every: int = 8) -> BatchFn:
-    """Append each micro-batch to a merge-on-read table as a delta; compact every few deltas.
+def update_writer(table: str) -> BatchFn:
+    """Append each update-mode batch, marked with its number, to the Parquet table at ``table``.
 
-    A micro-batch costs work in proportion to its own rows; a replayed batch id is
-    skipped by the table's log.
+    A replayed batch appends the same values under the same number, which readers take as one.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = table_factory(batch.sparkSession, table_root)
-        table.apply(batch, [str(batch_id)])
-        if table.pending_deltas() >= compact_every:
-            table.compact()
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
     return write
 
 
-def keyed_updates_table(keys: Sequence[str]) -> Callable[..., MergeOnReadTable]:
-    """Factory of a merge-on-read table for update-mode aggregates keyed by ``keys``.
-
-    Each micro-batch's updated rows carry their batch id in ``_seq``; reading keeps the
-    row with the highest ``_seq`` per key, which is the aggregate's current value.
-    """
-
-    def combine(rows: DataFrame) -> DataFrame:
-        values = [c for c in rows.columns if c not in keys]
-        newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("_seq")).alias("_r")
-        return rows.groupBy(*keys).agg(newest).select(*keys, "_r.*")
-
-    def factory(spark, root: str) -> MergeOnReadTable:
-        return MergeOnReadTable(spark, root, collapse_by=lambda batch, batch_col: batch, combine=combine)
-
-    return factory
-
-
-def update_delta_writer(keys: Sequence[str], table_root: str, compact_every: int = 8) -> BatchFn:
-    """Append each update-mode micro-batch as a delta tagged with its batch id."""
-    factory = keyed_updates_table(keys)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table = factory(batch.sparkSession, table_root)
-        table.apply(batch.withColumn("_seq", F.lit(int(batch_id)).cast("long")), [str(batch_id)])
-        if table.pending_deltas() >= compact_every:
-            table.compact()
-
-    return write
-
-
-def read_keyed_updates(spark, table_root: str, keys: Sequence[str]) -> DataFrame | None:
-    """Current rows of a table written by :func:`update_delta_writer` (``_seq`` dropped)."""
-    df = keyed_updates_table(keys)(spark, table_root).read()
-    return None if df is None else df.drop("_seq")
-
-
-def partitioned_append_writer(root: str, partition_col: str) -> BatchFn:
-    """Append each batch to an :class:`AppendLog` at ``root``, split by ``partition_col``.
-
-    A replayed batch finds its marker and writes nothing, so every row lands exactly once.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        AppendLog(batch.sparkSession, root).append(batch, str(batch_id), [partition_col])
-
-    return write
-
-
-def read_partitioned(spark, root: str) -> DataFrame:
-    """All committed batches written by :func:`partitioned_append_writer`."""
-    return AppendLog(spark, root).read()
+def newest_updates(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key in a table written by :func:`update_writer`."""
+    rows = spark.read.parquet(table)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest")).select(*keys, "newest.*")
 
 
 def latest_snapshot(spark, table_root: str) -> DataFrame | None:

@@ -137,7 +137,7 @@ def test_dedupe_and_latest_versions(spark, odd_dir, odd_frames, scratch):
     assert got.agg({"copies": "sum"}).first()[0] == len(t)
     latest = t.sort_values("loaded_at").groupby("summons_number").tail(1).set_index("summons_number")
     versions = t.groupby("summons_number")["loaded_at"].nunique()
-    result = feeds.upsert_ticket_amendments(spark, odd_dir, table_root=f"{scratch}/latest", batches_per_commit=45)
+    result = feeds.upsert_ticket_amendments(spark, odd_dir, table_root=f"{scratch}/latest")
     rows = {r["summons_number"]: r for r in result.collect()}
     assert set(rows) == set(latest.index)
     for key, r in rows.items():
@@ -147,22 +147,17 @@ def test_dedupe_and_latest_versions(spark, odd_dir, odd_frames, scratch):
 
 
 def test_upsert_resumes_and_ignores_reruns(spark, small_dir, scratch):
-    root = f"{scratch}/resume"
+    """The feed arrives in two parts, each run takes in what is new, and a further run nothing."""
     feed = spark.read.parquet(f"{small_dir}/parking_tickets.parquet")
-
-    def table():
-        return feeds.ticket_versions_table(spark, root)
-
-    feeds.apply_daily_batches(spark, feed, table(), batches_per_commit=10, compact_every=2, max_commits=3)
-    done = feeds.apply_daily_batches(spark, feed, table(), batches_per_commit=10, compact_every=2)
-    once = sorted(tuple(r) for r in feeds.latest_ticket_versions(done).collect())
-    before = table().deltas.markers()
-    again = feeds.apply_daily_batches(spark, feed, table(), batches_per_commit=10, compact_every=2)
-    assert table().deltas.markers() == before
-    assert sorted(tuple(r) for r in feeds.latest_ticket_versions(again).collect()) == once
-    assert not table().apply(feed, [min(table().applied_batches())])
-    one_shot = feeds.upsert_ticket_amendments(spark, small_dir, table_root=f"{scratch}/oneshot", batches_per_commit=1000)
-    assert sorted(tuple(r) for r in one_shot.collect()) == once
+    middle = feed.selectExpr("percentile_approx(loaded_at, 0.5)").first()[0]
+    for part in (feed.where(feed["loaded_at"] < middle), feed.where(feed["loaded_at"] >= middle)):
+        part.write.mode("append").parquet(f"{scratch}/parking_tickets.parquet")
+        taken = sorted(map(tuple, feeds.upsert_ticket_amendments(spark, scratch, table_root=f"{scratch}/table").collect()))
+    files = spark.read.parquet(f"{scratch}/table/rows").inputFiles()
+    again = feeds.upsert_ticket_amendments(spark, scratch, table_root=f"{scratch}/table")
+    assert sorted(map(tuple, again.collect())) == taken
+    assert sorted(spark.read.parquet(f"{scratch}/table/rows").inputFiles()) == sorted(files)
+    assert sorted(map(tuple, feeds.upsert_ticket_amendments(spark, small_dir).collect())) == taken
 
 
 def test_shot_feed_upsert(spark, odd_dir, odd_frames, scratch):
@@ -235,24 +230,24 @@ def test_sampled_hour_counts_within_error(spark, small_dir):
 
 
 def test_rows_added_to_an_applied_day_arrive(spark, scratch):
-    """Made-up tickets: a second delivery on the same day, one of them a re-send."""
+    """Made-up tickets: a second delivery on the same day, with re-sends, comes twice."""
     schema = "summons_number long, loaded_at timestamp, vehicle_color string, violation_code string"
     noon, evening = (dt.datetime(2024, 7, 1, hour, tzinfo=dt.timezone.utc) for hour in (12, 18))
     first = [(1, noon, "BK", "21"), (2, noon, "WH", "21")]
     later = [*first, (2, noon, "WH", "21"), (2, evening, "RD", "21"), (3, evening, "GY", "40")]
     for rows in (first, later, later):
-        table = feeds.apply_daily_batches(
-            spark, spark.createDataFrame(rows, schema), feeds.ticket_versions_table(spark, f"{scratch}/tickets"), compact_every=2
-        )
-    found = {r["summons_number"]: (r["versions"], r["vehicle_color"]) for r in feeds.latest_ticket_versions(table).collect()}
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch}/parking_tickets.parquet")
+        latest = feeds.upsert_ticket_amendments(spark, scratch, table_root=f"{scratch}/table").collect()
+    found = {r["summons_number"]: (r["versions"], r["vehicle_color"]) for r in latest}
     assert found == {1: (1, "BK"), 2: (2, "RD"), 3: (1, "GY")}
 
 
 def test_shots_added_to_an_applied_day_count_once(spark, scratch):
-    """Made-up shots: the day's file grows by a re-send and a new shot."""
+    """Made-up shots: the day's second file holds a re-send and a new shot; the last run finds no new file."""
     schema = "game_id long, player_id long, shot_number int, loaded_at timestamp"
     day = dt.datetime(2024, 11, 1, 9, tzinfo=dt.timezone.utc)
-    first = [(1, 8, 1, day)]
-    for rows in (first, [*first, (1, 8, 1, day), (1, 8, 2, day)]):
-        table = feeds.apply_daily_batches(spark, spark.createDataFrame(rows, schema), feeds.shot_table(spark, f"{scratch}/shots"))
-    assert sorted((r["shot_number"], r["deliveries"]) for r in table.read().collect()) == [(1, 2), (2, 1)]
+    for rows, expected in (([(1, 8, 1, day)], (1, 1, 1)), ([(1, 8, 1, day), (1, 8, 2, day)], (1, 2, 3)), ([], (1, 2, 3))):
+        if rows:
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch}/shot_logs.parquet")
+        games = feeds.shot_feed_upsert(spark, scratch, table_root=f"{scratch}/table").collect()
+        assert [tuple(r) for r in games] == [expected]

@@ -59,14 +59,14 @@ def test_peak_hour_and_black_share_streams(spark, scratch):
 
 def test_quarantine_stream_routes_each_row_once(spark, scratch):
     paths, everything = _replay(spark, scratch, streams.start_ticket_quarantine)
-    routed = sinks.read_partitioned(spark, paths.table)
+    routed = spark.read.parquet(paths.table)
     assert routed.count() == everything.count()
     assert sorted(r["summons_number"] for r in routed.where("status = 'quarantine'").collect()) == [3, 5]
 
 
 def test_latest_versions_stream_matches_batch_merge(spark, scratch):
-    paths, everything = _replay(spark, scratch, streams.start_latest_ticket_versions)
-    got = feeds.latest_ticket_versions(feeds.ticket_versions_table(spark, paths.table))
+    paths, everything = _replay(spark, scratch, streams.start_feed_table)
+    got = feeds.latest_ticket_versions(spark.read.parquet(paths.table))
     rows = {r["summons_number"]: r for r in got.collect()}
     assert len(rows) == 10
     assert rows[1]["versions"] == 2 and rows[2]["versions"] == 1
@@ -113,7 +113,7 @@ def test_pair_rate_stream_keeps_current_totals(spark, scratch):
             spark.createDataFrame(rows, SHOT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         streams.run_to_end(streams.start_pair_hit_rates(spark, landing, schema, paths, max_files_per_trigger=1))
     got = {(r["player_name"], r["closest_defender"]): (r["made"], r["attempts"]) for r in
-           sinks.read_keyed_updates(spark, paths.table, ["player_name", "closest_defender"]).collect()}
+           sinks.newest_updates(spark, paths.table, ["player_name", "closest_defender"]).collect()}
     assert got == {("Ann Lee", "Bo Ray"): (3, 4), ("Cy Dee", "Bo Ray"): (1, 1), ("Ann Lee", "Al Vale"): (0, 1)}
 
 
@@ -146,14 +146,13 @@ def test_windowed_counts_close_days_and_drop_late_rows(spark, scratch):
     assert "2024-07-30" not in days
 
 
-def test_a_ticket_sent_again_in_a_later_batch_is_one_version(spark, scratch):
-    write = sinks.delta_writer(feeds.ticket_versions_table, f"{scratch}/tickets", compact_every=2)
-    batch = _tickets(spark, 1, [(1, "0900A", "BK"), (2, "0915A", "WH")])
-    for batch_id, rows in enumerate([batch, batch.where("summons_number = 1"), batch.limit(0), batch]):
-        write(rows, batch_id)
-        write(rows, batch_id)
-    latest = feeds.latest_ticket_versions(feeds.ticket_versions_table(spark, f"{scratch}/tickets")).collect()
-    assert sorted((r["summons_number"], r["versions"]) for r in latest) == [(1, 1), (2, 1)]
+def test_a_replayed_update_changes_nothing(spark, scratch):
+    """Made-up totals: the second batch is written twice, as after a restart."""
+    write = sinks.update_writer(f"{scratch}/totals")
+    first, second = (spark.createDataFrame(rows, "name string, made long") for rows in ([("a", 1), ("b", 1)], [("a", 3)]))
+    for number, batch in ((0, first), (1, second), (1, second)):
+        write(batch, number)
+    assert sorted(map(tuple, sinks.newest_updates(spark, f"{scratch}/totals", ["name"]).collect())) == [("a", 3), ("b", 1)]
 
 
 def test_batches_without_a_usable_row(spark, scratch):
@@ -168,6 +167,6 @@ def test_batches_without_a_usable_row(spark, scratch):
         spark.createDataFrame(rows, SHOT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         streams.run_to_end(streams.start_pair_hit_rates(spark, landing, schema, pairs))
         streams.run_to_end(streams.start_streaming_kmeans(spark, landing, schema, zones, k=2))
-    found = sinks.read_keyed_updates(spark, pairs.table, ["player_name", "closest_defender"]).collect()
+    found = sinks.newest_updates(spark, pairs.table, ["player_name", "closest_defender"]).collect()
     assert [(r["made"], r["attempts"]) for r in found] == [(8, 8)]
     assert sinks.latest_snapshot(spark, zones.table).count() == 2
