@@ -28,6 +28,16 @@ def test_copies_match_a_plain_grouping(documents):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in marked.items() if r["kept"]}
 
 
+def test_texts_that_only_share_a_hash_stay_apart(spark, documents, monkeypatch):
+    """Texts of even length all get the same hash here, so only their bytes tell them apart."""
+    expected = [sorted(map(tuple, operator(documents).collect())) for operator in (exact_dedup.mark_copies, exact_dedup.drop_copies)]
+    real = exact_dedup._hashed
+    colliding = F.when(F.length("squeezed") % 2 == 0, F.lit("same")).otherwise(F.col("md5"))
+    monkeypatch.setattr(exact_dedup, "_hashed", lambda *args: real(*args).withColumn("md5", colliding))
+    found = [sorted(map(tuple, operator(documents).collect())) for operator in (exact_dedup.mark_copies, exact_dedup.drop_copies)]
+    assert found == expected
+
+
 def test_fingerprints_are_majorities_of_shingle_hashes():
     from xxhash import xxh64_intdigest
 
