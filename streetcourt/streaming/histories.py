@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import insort
 from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,12 @@ from streetcourt.streaming.feeds import StreamPaths, append_rows, feed_stream
 #: A micro-batch is searched for first versions in so many parts.
 BATCH_PARTS = 64
 DAY_SECONDS = 86_400
+#: Vehicles are remembered in so many groups.
+VEHICLE_GROUPS = 1024
+#: What a group remembers: the violation times of each vehicle, or one row once it is reported.
+HISTORY = pa.schema(
+    [("plate_id", pa.string()), ("registration_state", pa.string()), ("second", pa.int64()), ("reported", pa.bool_())]
+)
 
 
 def first_versions(feed: DataFrame, *columns: str) -> DataFrame:
@@ -45,38 +52,72 @@ def first_versions(feed: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumn("part", part).groupBy("part").applyInArrow(earliest, rows.schema).dropDuplicates(["summons_number"])
 
 
+def _remembered(state: GroupState) -> pd.DataFrame:
+    """The rows of VEHICLE, second and reported that a group's state holds."""
+    if not state.exists:
+        return pd.DataFrame({"plate_id": [], "registration_state": [], "second": [], "reported": []})
+    (packed,) = state.get
+    return pa.ipc.open_stream(packed).read_pandas()
+
+
+def _remember(state: GroupState, rows: pd.DataFrame) -> None:
+    table = pa.Table.from_pandas(rows, HISTORY, preserve_index=False)
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, table.schema) as stream:
+        stream.write_table(table)
+    state.update((packed.getvalue().to_pybytes(),))
+
+
 def repeat_offenders(feed: DataFrame, tickets: int = 3, days: int = 30) -> DataFrame:
     """Each vehicle once it has ``tickets`` tickets within ``days`` days: VEHICLE, reported_at.
 
     ``reported_at`` is when the last ticket that was needed arrived, whatever their order.  A
-    vehicle's state holds its violation times until it is reported and only that fact from then
-    on.  Before, no window of ``days`` days has ``tickets`` of them, so the state stays small.
+    vehicle's violation times are remembered until it is reported and only that fact from then
+    on.  Before, no window of ``days`` days has ``tickets`` of them, so they stay few.  Vehicles
+    share their state in groups: a call for each of millions of vehicles would take far longer
+    than the search itself.
     """
     longest = days * DAY_SECONDS
 
-    def report(vehicle: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known, reported = state.get if state.exists else ([], False)
-        if reported:
-            return
-        known = sorted(known)
-        arrived = pd.concat(list(batches)).sort_values("loaded_at")
-        for second, loaded_at in zip(arrived["second"], arrived["loaded_at"], strict=True):
-            insort(known, int(second))
-            if any(last - first <= longest for first, last in zip(known, known[tickets - 1 :], strict=False)):
-                state.update(([], True))
-                yield pd.DataFrame({"plate_id": [vehicle[0]], "registration_state": [vehicle[1]], "reported_at": [loaded_at]})
-                return
-        state.update((known, False))
+    def report(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrived = pd.concat(list(batches), ignore_index=True).drop(columns="vehicles").sort_values("loaded_at")
+        rows = pd.concat([_remembered(state).assign(loaded_at=pd.NaT), arrived.assign(reported=False)], ignore_index=True)
+        vehicle = rows.groupby(list(VEHICLE), dropna=False, sort=False).ngroup().to_numpy()
+        second = rows["second"].to_numpy(np.int64)
+        reported = np.bincount(vehicle, rows["reported"].to_numpy(bool)) > 0
+
+        # Whoever has enough tickets close together by now is reported; then their order of arrival tells when.
+        order = np.lexsort((second, vehicle))
+        order = order[~reported[vehicle[order]]]
+        first, last = order[: len(order) - tickets + 1], order[tickets - 1 :]
+        due = np.zeros(len(reported), bool)
+        due[vehicle[first[(vehicle[first] == vehicle[last]) & (second[last] - second[first] <= longest)]]] = True
+        known: dict[int, list[int]] = {v: [] for v in np.flatnonzero(due).tolist()}
+        found = []
+        at = np.flatnonzero(due[vehicle])
+        for row, v, moment in zip(at.tolist(), vehicle[at].tolist(), second[at].tolist(), strict=True):
+            if v in known:
+                insort(known[v], moment)
+                if any(end - start <= longest for start, end in zip(known[v], known[v][tickets - 1 :], strict=False)):
+                    found.append(row)
+                    del known[v]
+
+        rows["reported"] = (reported | due)[vehicle]
+        again = rows["reported"].to_numpy() & pd.Series(vehicle).duplicated().to_numpy()
+        _remember(state, rows.loc[~again, HISTORY.names])
+        if found:
+            yield rows.loc[found, [*VEHICLE, "loaded_at"]].rename(columns={"loaded_at": "reported_at"})
 
     first = first_versions(feed, *VEHICLE, "issue_date", "violation_time").where(readable_plate())
     timed = first.select(*VEHICLE, "loaded_at", F.unix_timestamp(violation_timestamp()).alias("second"))
     return (
         timed.where(F.col("second").isNotNull())
-        .groupBy(*VEHICLE)
+        .withColumn("vehicles", F.pmod(F.xxhash64(*VEHICLE), F.lit(VEHICLE_GROUPS)))
+        .groupBy("vehicles")
         .applyInPandasWithState(
             report,
             "plate_id string, registration_state string, reported_at timestamp",
-            "seconds array<long>, reported boolean",
+            "history binary",
             "append",
             GroupStateTimeout.NoTimeout,
         )

@@ -75,6 +75,16 @@ def test_vehicles_are_reported_with_their_third_ticket(delivered):
     assert len(rows) == len(expected) > 5 and {(r[0], r[1]): r[2] for r in rows} == expected
 
 
+def test_vehicles_share_their_state(spark, scratch):
+    rows = [(n, f"P{n}", "NY", "07/01/2024", "0800A", None, None, START + dt.timedelta(days=1)) for n in range(3000)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/landing")
+    paths = streams.StreamPaths(checkpoint=f"{scratch}/checkpoint", table=f"{scratch}/table")
+    query = histories.start_repeat_offenders(spark, f"{scratch}/landing", spark.createDataFrame([], SCHEMA).schema, paths)
+    streams.run_to_end(query)
+    remembered = {op["operatorName"]: op["numRowsTotal"] for op in query.lastProgress["stateOperators"]}
+    assert 0 < remembered["applyInPandasWithState"] <= 1024
+
+
 def test_amendments_meet_the_ticket_first_loaded(delivered):
     first, expected = {}, set()
     for row in FEED:
