@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from streetcourt.sources.tables import checkpoint_root
 
@@ -14,3 +17,18 @@ def durable(table: DataFrame) -> DataFrame:
     """
     checkpoint_root(table.sparkSession)
     return table.checkpoint()
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of queries built and run inside are removed as soon as each query ends.
+
+    For large shuffles that are read once: otherwise they stay on disk beside those of later steps.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

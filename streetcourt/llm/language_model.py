@@ -9,8 +9,8 @@ before it was seen (words are put into frequency buckets):
   classes by their ending.  This estimate covers pairs and words never seen.
 
 One fold of the training documents is held out of these counts, and expectation-maximisation
-finds the weights under which the others predict it best.  All counts cover every training
-document; the weights, a few numbers, are fitted on a bounded share of the words and pairs.
+finds the weights under which the others predict it best.  All counts and weights come from
+every word and pair of the training documents.
 
 Pairs of the most frequent words are counted together with the classes.  The other pair counts
 grow with the corpus and stay distributed.  Documents are read in blocks, whose
@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetcourt.llm.batches import DOCUMENTS_AT_A_TIME, small_batches
-from streetcourt.llm.durable import durable
+from streetcourt.llm.durable import durable, shuffles_removed
 
 FOLDS = 10
 HELD_OUT_FOLD = 0
@@ -51,8 +51,6 @@ SMOOTHING = 0.1
 EM_ROUNDS = 60
 #: Word pairs that a task counts at a time.
 PAIRS_IN_BUCKET = 3_000_000
-#: Word pairs that the weight of the pair counts is fitted on, about.
-PAIRS_TO_FIT = 3_000_000
 #: Frequency buckets of the word before.
 LEVELS = 64
 
@@ -323,12 +321,12 @@ def _pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def deal_pairs(texts: DataFrame, model: Model, buckets: int, fit_share: int = 0) -> DataFrame:
+def deal_pairs(texts: DataFrame, model: Model, buckets: int, fit: bool = False) -> DataFrame:
     """The word pairs of each block of documents, packed into one row for each bucket.
 
     Pairs of two words with classes of their own are the most frequent ones.  They are settled
-    at once and not dealt, so no bucket has to hold all their occurrences.  With ``fit_share``, one in so many words and pairs is dealt, and only the tuning fold is scored,
-    by counts of the others.
+    at once and not dealt, so no bucket has to hold all their occurrences.  To ``fit`` weights,
+    only the tuning fold is scored, by counts of the others.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -336,13 +334,13 @@ def deal_pairs(texts: DataFrame, model: Model, buckets: int, fit_share: int = 0)
         model = shared.value
         words = model.vocabulary
         end_place, end_hash = words.index.get(END, -1), np.uint64(word_hash(END))
-        odds = np.ones(LEVELS) if fit_share else model.weights / (1 - model.weights)
+        odds = np.ones(LEVELS) if fit else model.weights / (1 - model.weights)
         for number, batch in enumerate(small_batches(batches)):
             if not len(batch):
                 continue
             fold = batch.column("fold").to_numpy()
-            counted = fold != (TUNING_FOLD if fit_share else HELD_OUT_FOLD)
-            scored = ~counted if fit_share else np.ones(len(fold), bool)
+            counted = fold != (TUNING_FOLD if fit else HELD_OUT_FOLD)
+            scored = ~counted if fit else np.ones(len(fold), bool)
             parts = []
             for text in batch.column("text").to_pylist():
                 places, classes, others = words.read(text)
@@ -360,7 +358,7 @@ def deal_pairs(texts: DataFrame, model: Model, buckets: int, fit_share: int = 0)
             doc = np.repeat(np.arange(len(parts)), sizes)
             frequent, frequent_before = places >= 0, places_before >= 0
             plain = frequent & frequent_before
-            settled = plain & (np.minimum(classes, classes_before) >= SHARED_CLASSES) & (not fit_share)
+            settled = plain & (np.minimum(classes, classes_before) >= SHARED_CLASSES)
             chance = model.transitions[classes_before, classes] + np.where(frequent, model.in_class[places], 0)
             n_before = model.counts[places_before]
             levels = level_of(n_before)
@@ -376,8 +374,6 @@ def deal_pairs(texts: DataFrame, model: Model, buckets: int, fit_share: int = 0)
             keys = np.where(plain, _pair_hash(hashes_before, hashes), np.where(frequent, hashes_before, hashes))
             bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             bucket[settled] = buckets
-            if fit_share:
-                bucket[(keys & np.uint64(0xFFFFFFFF)) % np.uint64(fit_share) != 0] = buckets
             ratio = odds[levels] / np.maximum(n_before, 1) / 10**chance
             rare = np.zeros(len(keys), RARE)
             rare["key"], rare["chance"], rare["place"] = keys, chance, doc
@@ -405,7 +401,7 @@ def deal_pairs(texts: DataFrame, model: Model, buckets: int, fit_share: int = 0)
                         times.astype(np.uint32).tobytes(),
                         doc[these].astype(np.uint8).tobytes(),
                         ratio[these[first]].astype(np.float32).tobytes(),
-                        levels[these[first]].tobytes() if fit_share else b"",
+                        levels[these[first]].tobytes() if fit else b"",
                         rare[others].tobytes(),
                         hashes_before[both].tobytes(),
                         None if i else batch.column("doc_id").to_pylist(),
@@ -455,24 +451,42 @@ class Bucket:
         self.n_before = np.where(self.second, np.maximum(rare["n_before"], 0), self.n)
 
 
-def fit_pair_weights(texts: DataFrame, model: Model, tokens: int) -> np.ndarray:
-    """For each frequency bucket of the word before, the weight of the pair counts."""
-    share = -(-tokens // PAIRS_TO_FIT) or 1
-    dealt = deal_pairs(texts, model, -(-tokens // share // PAIRS_IN_BUCKET) or 1, share)
+def _binned(level: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """One number for a frequency bucket and how much likelier the pair counts make a word than its class does."""
+    step = np.where(ratio > 0, np.round(8 * np.log2(np.maximum(ratio, 1e-30))), -1000).astype(np.int64)
+    return level.astype(np.int64) * 4096 + step + 2048
+
+
+def own_pair_bins(model: Model, total: np.ndarray, tuning: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bins of the pairs of words with classes of their own, and how often the tuning fold has them."""
+    own = slice(SHARED_CLASSES, None)
+    n, found = model.counts[: len(model.vocabulary.own), None], tuning[own, own]
+    ratio = (total - tuning)[own, own] / np.maximum(n, 1) / 10 ** model.transitions[own, own]
+    return _binned(np.broadcast_to(level_of(n), found.shape), ratio)[found > 0], found[found > 0]
+
+
+def fit_pair_weights(texts: DataFrame, model: Model, tokens: int, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """For each frequency bucket of the word before, the weight of the pair counts, fitted on all pairs of the tuning fold.
+
+    ``pairs`` are the class pair counts, in all training documents and in the tuning fold.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def compare(rows: pa.Table) -> pa.Table:
         found = Bucket(rows, shared.value)
         told = found.rare_scored & ~found.both
         ratio = np.append(found.ratio[found.scored], (found.seen / np.maximum(found.n_before, 1) / found.chance)[told])
-        level = np.append([] if found.level is None else found.level[found.scored], level_of(found.n_before[told])).astype(np.int64)
-        step = np.where(ratio > 0, np.round(8 * np.log2(np.maximum(ratio, 1e-30))), -1000).astype(np.int64)
-        bins, n = np.unique(level * 4096 + step + 2048, return_counts=True)
+        level = np.append([] if found.level is None else found.level[found.scored], level_of(found.n_before[told]))
+        bins, n = np.unique(_binned(level, ratio), return_counts=True)
         return pa.table({"bin": bins, "n": n})
 
-    bins = dealt.groupBy("bucket").applyInArrow(compare, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
-    level, step = np.divmod(bins.column("bin").to_numpy(), 4096)
-    n, ratio = bins.column("n").to_numpy().astype(float), np.where(step == 1048, 0, 2 ** ((step - 2048) / 8))
+    with shuffles_removed(texts.sparkSession):
+        dealt = deal_pairs(texts, model, -(-tokens // PAIRS_IN_BUCKET) or 1, fit=True)
+        compared = dealt.groupBy("bucket").applyInArrow(compare, "bin long, n long")
+        bins = compared.groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    own_bins, own_n = own_pair_bins(model, *pairs)
+    level, step = np.divmod(np.append(bins.column("bin").to_numpy(), own_bins), 4096)
+    n, ratio = np.append(bins.column("n").to_numpy(), own_n).astype(float), np.where(step == 1048, 0, 2 ** ((step - 2048) / 8))
     weights = np.zeros(LEVELS)
     for known in np.unique(level[level > 0]):
         at = level == known
@@ -502,7 +516,7 @@ def score_texts(
     whole = train_tokens + SMOOTHING * (distinct + 1)
     rest = Model(vocabulary, vocabulary.counts - vocabulary.tuning, class_log_probabilities(*pairs, with_tuning=False), rest_shares, whole)
     model = Model(vocabulary, vocabulary.counts, class_log_probabilities(*pairs), shares, whole)
-    model.weights = fit_pair_weights(training, rest, train_tokens)
+    model.weights = fit_pair_weights(training, rest, train_tokens, pairs)
     model.settle(pairs[0])
     shared = spark.sparkContext.broadcast(model)
 

@@ -121,6 +121,18 @@ def test_pairs_of_rare_words_count(spark):
         assert math.isclose(row["score"], same["score"], rel_tol=0.02)
 
 
+def test_pair_weights_come_from_all_pairs_of_a_large_corpus(documents, monkeypatch):
+    fit, weights = language_model.fit_pair_weights, []
+
+    def fit_as_if_large(texts, model, tokens, *counts):
+        weights.extend(fit(texts, model, n, *counts) for n in (tokens, 30_000_000))
+        return weights[0]
+
+    monkeypatch.setattr(language_model, "fit_pair_weights", fit_as_if_large)
+    language_model.score_texts(documents)
+    assert weights[0].any() and (weights[0] == weights[1]).all()
+
+
 def test_larger_corpora_get_more_classes():
     sizes = [language_model.own_classes(10**e) for e in range(3, 15)]
     assert language_model.own_classes(0) == 0 and sizes == sorted(set(sizes)) and sizes[-1] < 7000
