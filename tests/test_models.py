@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streetcourt.operators import cleaning
+from streetcourt.operators import cleaning, clustering
 from streetcourt.plans import shots, ticket_clusters, vectors, zones
 
 
@@ -217,3 +217,16 @@ def test_one_fit_serves_all_reports(spark, small_dir, monkeypatch):
     assert ticket_clusters.ticket_cluster_centers(spark, small_dir, fitted=grouped).count() == len(grouped.centers)
     assert ticket_clusters.street_ticket_clusters(spark, small_dir, fitted=grouped).count() == len(grouped.centers)
     assert ticket_clusters.cluster_street_counts(spark, small_dir, fitted=grouped).count() > 0
+
+
+def test_dense_points_are_fitted_in_blocks(spark, monkeypatch):
+    solvers = []
+
+    class Watched(clustering.KMeans):
+        def fit(self, points):
+            solvers.append(self.getSolver())
+            return super().fit(points)
+
+    monkeypatch.setattr(clustering, "KMeans", Watched)
+    points = spark.createDataFrame([([float(x), 1.0],) for x in (0, 2, 10, 12)], "features array<double>")
+    assert sorted(clustering.kmeans_centers(points, 2, 1)) == [[1.0, 1.0], [11.0, 1.0]] and solvers == ["block"]
