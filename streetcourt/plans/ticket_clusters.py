@@ -26,6 +26,8 @@ from streetcourt.plans.tickets import tickets
 
 TICKET_SEED = 20250421
 CODE_COLUMNS = cleaning.STREET_COLUMNS
+#: Tickets that one task clusters, about; a vector takes some 200 bytes.
+TICKETS_IN_PARTITION = 200_000
 
 
 def kept_street_tickets(raw: DataFrame, codes: Sequence[str] = cleaning.DEFAULT_STREET_CODES) -> DataFrame:
@@ -106,10 +108,15 @@ def fit_ticket_clusters(
     """Cluster the target-street tickets; clusters are numbered by street codes.
 
     A ticket's color is one entry of a sparse vector, so the work per ticket does not grow
-    with the number of colors.  Without tickets there are no clusters.
+    with the number of colors.  Many tickets are spread over as many tasks as they need, since
+    the files they come from may be few and large.  Without tickets there are no clusters.
     """
     kept = kept_street_tickets(raw, codes)
-    indexed = kept.join(color_index(kept).select("color", "color_idx"), "color").persist(StorageLevel.MEMORY_AND_DISK)
+    colors = color_index(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = colors.agg(F.sum("tickets")).first()[0] or 0
+    if rows > TICKETS_IN_PARTITION:
+        kept = kept.repartition(max(-(-rows // TICKETS_IN_PARTITION), kept.rdd.getNumPartitions()))
+    indexed = kept.join(colors.select("color", "color_idx"), "color").persist(StorageLevel.MEMORY_AND_DISK)
     if indexed.isEmpty():
         return TicketClusters(indexed.withColumn("cluster", F.lit(0)), [], [])
     numbers = [*CODE_COLUMNS, "hour"]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streetcourt.operators import cleaning, clustering
-from streetcourt.plans import shots, ticket_clusters, vectors, zones
+from streetcourt.plans import shots, ticket_clusters, tickets, vectors, zones
 
 
 def _points(spark, tables_dir):
@@ -230,3 +230,10 @@ def test_dense_points_are_fitted_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(clustering, "KMeans", Watched)
     points = spark.createDataFrame([([float(x), 1.0],) for x in (0, 2, 10, 12)], "features array<double>")
     assert sorted(clustering.kmeans_centers(points, 2, 1)) == [[1.0, 1.0], [11.0, 1.0]] and solvers == ["block"]
+
+
+def test_many_tickets_are_clustered_in_parts_of_bounded_size(spark, mid_dir, monkeypatch):
+    monkeypatch.setattr(ticket_clusters, "TICKETS_IN_PARTITION", 50)
+    fitted = ticket_clusters.fit_ticket_clusters(tickets.tickets(spark, mid_dir))
+    parts = [r["count"] for r in fitted.assigned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == sum(fitted.sizes) > 100 and max(parts) < 60
