@@ -6,6 +6,7 @@ import os
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from streetcourt.plans import feeds, shots, tickets, zones
 from streetcourt.functions import normalize_color, reorder_name, ticket_hour, title_case
@@ -251,3 +252,10 @@ def test_shots_added_to_an_applied_day_count_once(spark, scratch):
             spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch}/shot_logs.parquet")
         games = feeds.shot_feed_upsert(spark, scratch, table_root=f"{scratch}/table").collect()
         assert [tuple(r) for r in games] == [expected]
+
+
+def test_copies_of_tickets_meet_in_parts_of_bounded_size(spark, mid_dir, monkeypatch):
+    monkeypatch.setattr(feeds, "TICKETS_IN_PARTITION", 1000)
+    found = feeds.dedupe_ticket_feed(spark, mid_dir)
+    parts = [r["count"] for r in found.groupBy(F.input_file_name()).count().collect()]
+    assert sum(parts) > 10_000 and max(parts) < 1300
