@@ -23,14 +23,20 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetcourt.llm.batches import small_batches
+from streetcourt.llm.batches import sized_batches
 from streetcourt.llm.durable import durable
+from streetcourt.llm.words import split_words
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 MODEL_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -47,7 +53,7 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words.
+    """Encodes the distinct words of many texts and remembers their ids.
 
     The tokenizer lower-cases, splits at white space and between a letter and punctuation, and
     only then merges.  So the ids of a text are those of its words in order, and the ids of a
@@ -55,65 +61,98 @@ class WordEncoder:
     """
 
     #: Closing punctuation; the characters of special tokens (<, |, >) and apostrophes stay.
-    CLOSING = b".,;:!?$#%&*"
+    CLOSING = ".,;:!?$#%&*"
+    ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
     def __init__(self, model_path: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
         self.model = Tokenizer.from_file(model_path)
+        # Words of common lower-case letters need no normalising, and white space alone splits them.
+        self.plain_model = Tokenizer.from_file(model_path)
+        self.plain_model.normalizer, self.plain_model.pre_tokenizer = None, WhitespaceSplit()
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        #: How the vocabulary spells the letters beyond a to z.
+        self.spelled = {ord(letter): spell(letter)[0][0] for letter in self.ACCENTED}
         self.remembered = remembered
-        self.ids_of: dict[bytes, bytes] = {}
+        self.known, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
         vocabulary = self.model.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        word_lists = [text.encode().split() for text in texts]
-        words = set().union(*word_lists)
-        unseen = words.difference(self.ids_of)
-        if unseen:
-            if len(self.ids_of) + 2 * len(unseen) > self.remembered:
-                self.ids_of.clear()
-                unseen = words
+        words, which, ends = split_words(pa.array(texts, pa.string()))
+        encoded = self._encode_words(words).cast(pa.large_binary()).take(pa.array(which))
+        _, offsets, ids = encoded.buffers()
+        places = np.frombuffer(offsets, np.int64)[[0, *ends]].tolist()
+        return [ids[i:j].to_pybytes() for i, j in pairwise(places)]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, from those of its letters and of its closing punctuation."""
+        special = pc.match_substring(words, "<")
+        words = pc.if_else(special, words, pc.ascii_lower(words))
+        letters = pc.ascii_rtrim(words, characters=self.CLOSING)
+        closed = pc.and_not(pc.match_substring_regex(letters, r"\p{L}$"), special)
+        _, offsets, text = words.buffers()
+        begins = np.frombuffer(offsets, np.int32)[words.offset :][: len(words) + 1]
+        cuts = np.empty(2 * len(words) + 1, np.int32)
+        cuts[::2] = begins
+        cuts[1::2] = begins[:-1] + pc.binary_length(pc.if_else(closed, letters, words)).to_numpy()
+        parts = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), text]).dictionary_encode()
+        _, offsets, ids = self._recall(parts.dictionary).take(parts.indices).buffers()
+        ends = np.frombuffer(offsets, np.int32)[: len(cuts) : 2].copy()
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), ids])
+
+    def _recall(self, parts: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``parts``; those not known yet are learned."""
+        places = pc.index_in(parts, value_set=self.known)
+        if places.null_count:
+            unseen = parts.filter(places.is_null())
+            if len(self.known) + len(unseen) > self.remembered:
+                self.known, self.ids, unseen = self.known[:0], self.ids[:0], parts
             self._learn(unseen)
-        return [b"".join(map(self.ids_of.__getitem__, words)) for words in word_lists]
-
-    def _learn(self, words: set[bytes]) -> None:
-        parts_of = {word: self._parts(word) for word in words}
-        parts = set().union(*parts_of.values()).difference(self.ids_of)
-        plain = [part for part in parts if part.decode().isalpha()]
-        for first in range(0, len(plain), WORDS_AT_A_TIME):
-            self._learn_plain(plain[first : first + WORDS_AT_A_TIME])
-        self._learn_each(list(parts.difference(self.ids_of)))
-        for word, (letters, *closing) in parts_of.items():
-            self.ids_of[word] = self.ids_of[letters] + self.ids_of[closing[0]] if closing else self.ids_of[letters]
-
-    def _learn_plain(self, words: list[bytes]) -> None:
-        """Learn words of letters from one text that holds them all.
+            places = pc.index_in(parts, value_set=self.known)
+        return self.ids.take(places)
+
+    def _learn(self, parts: pa.Array) -> None:
+        plain = pc.match_substring_regex(parts, f"^[a-z{self.ACCENTED}]+$")
+        letters, a_to_z = pc.utf8_is_alpha(parts), pc.string_is_ascii(parts)
+        groups = [
+            (self.plain_model, pc.and_(plain, a_to_z)),
+            (self.plain_model, pc.and_not(plain, a_to_z)),
+            (self.model, pc.and_not(letters, plain)),
+            (None, pc.invert(letters)),
+        ]
+        known, ids = [self.known], [self.ids]
+        for model, chosen in groups:
+            group = parts.filter(chosen)
+            for first in range(0, len(group), WORDS_AT_A_TIME):
+                known.append(group.slice(first, WORDS_AT_A_TIME))
+                words = known[-1].to_pylist()
+                ids.append((model and self._encode_together(model, words)) or self._encode_each(words))
+        self.known, self.ids = pa.concat_arrays(known), pa.concat_arrays(ids)
+
+    def _encode_together(self, model: Tokenizer, words: list[str]) -> pa.Array | None:
+        """The ids of words of letters from one text that holds them all.
 
         Each of them ends with the only id in it that ends a word.  A letter whose lower case
-        is more than a letter breaks this, and the words are then left to ``_learn_each``.
+        is more than a letter breaks this, and the result is None.
         """
-        ids = np.array(self.model.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
-        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-        if len(ends) == len(words):
-            encoded = ids.tobytes()
-            self.ids_of.update(zip(words, (encoded[i:j] for i, j in pairwise([0, *ends])), strict=True))
-
-    def _learn_each(self, words: list[bytes]) -> None:
-        encodings = self.model.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        for word, encoding in zip(words, encodings, strict=True):
-            self.ids_of[word] = np.array(encoding.ids, "<u4").tobytes()
-
-    def _parts(self, word: bytes) -> tuple[bytes, ...]:
-        """Pieces of ``word`` that the tokenizer encodes independently."""
-        if b"<" in word:
-            return (word,)
-        letters = word.rstrip(self.CLOSING)
-        if letters != word and letters and letters.decode()[-1].isalpha():
-            return letters.lower(), word[len(letters) :]
-        return (word.lower(),)
+        text = " ".join(words)
+        if model is self.plain_model and not text.isascii():
+            text = text.translate(self.spelled)
+        ids = np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return None
+        offsets = 4 * np.concatenate([[0], ends]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+    def _encode_each(self, words: list[str]) -> pa.Array:
+        encodings = self.model.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -139,7 +178,7 @@ def token_pieces(
         encoder = _encoder(model_path)
         closing = np.array([CLOSING_ID], "<u4").tobytes()
         size = 4 * sequence_tokens
-        for batch in small_batches(batches):
+        for batch in sized_batches(batches):
             rows = []
             doc_ids, texts = (column.to_pylist() for column in batch.columns)
             for doc_id, encoded in zip(doc_ids, encoder.encode(texts), strict=True):

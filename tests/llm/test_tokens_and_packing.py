@@ -4,9 +4,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from streetcourt.llm import packing, token_counts
+from streetcourt.llm.batches import sized_batches
+from streetcourt.llm.words import split_words
 
 ODD_TEXTS = ["", "a" * 3000, "🧬\n" * 900, " " * 5000, "ab" * 2500 + " x" + "é" * 1000, "</s> <unk>", "İ ǅ it's 12!? ẞ"]
 
@@ -28,6 +31,21 @@ def test_words_encode_as_in_their_text():
     assert [encoder.encode([t])[0] for t in texts] == expected == encoder.encode(texts)
 
 
+def test_many_texts_split_into_the_words_of_each():
+    texts = ["b  a\tb\n", None, "", " a", "x\x1cy \x0b\x0c é", "  "]
+    words, which, ends = split_words(pa.array(texts))
+    assert sorted(words.to_pylist()) == ["a", "b", "x\x1cy", "é"]
+    found = [words.to_pylist()[i] for i in which]
+    split = [found[i:j] for i, j in zip([0, *ends], ends)]
+    assert split == [[w.decode() for w in (text or "").encode().split()] for text in texts]
+
+
+def test_texts_are_read_in_parts_of_bounded_size():
+    texts = ["x" * n for n in (3, 3, 50, 3, 3, 3, 0)]
+    parts = [part.column("text").to_pylist() for part in sized_batches([pa.record_batch({"text": texts}), pa.record_batch({"text": texts[:0]})], 10)]
+    assert sum(parts, []) == texts and all(sum(map(len, part[:-1])) < 10 for part in parts)
+
+
 @pytest.mark.parametrize("capacity", [16, 24, 2048])
 def test_plans_use_every_piece_once(capacity):
     dice = np.random.default_rng(capacity)
