@@ -27,18 +27,20 @@ every count is zero; an empty table gives an empty table.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetcourt.llm.batches import DOCUMENTS_AT_A_TIME, small_batches
+from streetcourt.llm.batches import DOCUMENTS_AT_A_TIME, sized_batches
 from streetcourt.llm.durable import durable, shuffles_removed
+from streetcourt.llm.words import split_words
 
 FOLDS = 10
 HELD_OUT_FOLD = 0
@@ -63,14 +65,23 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().translate(_LOWER).split(), END]
 
 
-def shared_class(word: bytes) -> int:
-    """The class of a word that has none of its own: words that end alike share one."""
-    return zlib.crc32(word[-2:]) % SHARED_CLASSES
+def read_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """``tokens_of`` each text: the distinct tokens, the place of every token among them, and where each text ends."""
+    words, which, ends = split_words(pc.ascii_lower(texts))
+    tokens = pa.concat_arrays([words.cast(pa.binary()), pa.array([END], pa.binary())])
+    return tokens, np.insert(which, ends, len(words)), ends + np.arange(1, len(ends) + 1)
 
 
-def word_hash(word: bytes) -> int:
-    """64 bits that stand for ``word``."""
-    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+def shared_classes(words: pa.Array) -> np.ndarray:
+    """The classes of words that have none of their own: words that end alike share one."""
+    endings = pc.binary_slice(words, -2).dictionary_encode()
+    classes = [zlib.crc32(ending) % SHARED_CLASSES for ending in endings.dictionary.to_pylist()]
+    return np.array(classes, np.int64)[endings.indices.to_numpy()]
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """64 bits that stand for each word."""
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
 
 
 def own_classes(train_tokens: int) -> int:
@@ -91,20 +102,16 @@ def word_counts(training: DataFrame) -> DataFrame:
     """word, its hash, n (in training documents), tuning (of these, in the tuning fold), kind (shared class)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total: Counter[bytes] = Counter()
-            tuning: Counter[bytes] = Counter()
-            for fold, text in zip(batch.column("fold").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                (tuning if fold == TUNING_FOLD else total).update(tokens_of(text))
-            total.update(tuning)
-            words = list(total)
+        for batch in sized_batches(batches):
+            words, which, ends = read_tokens(batch.column("text"))
+            tuning = np.repeat(batch.column("fold").to_numpy() == TUNING_FOLD, np.diff(ends, prepend=0))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(words, pa.binary()),
-                    pa.array(map(total.__getitem__, words), pa.int64()),
-                    pa.array([tuning.get(w, 0) for w in words], pa.int64()),
-                    pa.array(map(shared_class, words), pa.int32()),
-                    pa.array(np.array([word_hash(w) for w in words], np.uint64).view(np.int64)),
+                    words,
+                    pa.array(np.bincount(which, minlength=len(words))),
+                    pa.array(np.bincount(which[tuning], minlength=len(words))),
+                    pa.array(shared_classes(words), pa.int32()),
+                    pa.array(word_hashes(words).view(np.int64)),
                 ],
                 names=["word", "n", "tuning", "kind", "hash"],
             )
@@ -138,33 +145,23 @@ class Vocabulary:
     def __init__(self, words: list[tuple[bytes, int, int]], own: int):
         self.own = [word for word, *_ in words[:own]]
         self.size = SHARED_CLASSES + len(self.own)
-        self.index = {word: i for i, (word, *_) in enumerate(words)}
+        self.words = pa.array([word for word, *_ in words], pa.binary())
         self.counts = np.array([n for _, n, _ in words] or [0], np.float64)
         self.tuning = np.array([n for _, _, n in words] or [0], np.float64)
-        self.hashes = np.array([word_hash(word) for word, *_ in words] or [0], np.uint64)
-        self.classes = np.array(
-            [SHARED_CLASSES + i if i < own else shared_class(word) for i, (word, *_) in enumerate(words)] or [0], np.int64
-        )
-        self.end_class = self.class_of(END)
+        self.classes = self._with_own(np.arange(len(words)), shared_classes(self.words)) if words else np.zeros(1, np.int64)
 
-    def class_of(self, word: bytes) -> int:
-        at = self.index.get(word)
-        return shared_class(word) if at is None else int(self.classes[at])
+    def _with_own(self, places: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        return np.where((places >= 0) & (places < len(self.own)), SHARED_CLASSES + places, shared)
 
-    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Per token its place in the vocabulary (-1: none) and its class, and the words without place."""
-        tokens = tokens_of(text)
-        places = np.fromiter((self.index.get(t, -1) for t in tokens), np.int64, len(tokens))
-        classes = self.classes[places]
-        absent = np.flatnonzero(places < 0)
-        others = [tokens[i] for i in absent]
-        if others:
-            classes[absent] = [shared_class(w) for w in others]
-        return places, classes, others
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word in the vocabulary (-1: none) and its class."""
+        places = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
+        return places, self._with_own(places, shared_classes(words))
 
-    def before(self, classes: np.ndarray) -> np.ndarray:
-        """The class before each token; a text starts after an end token."""
-        return np.concatenate([[self.end_class], classes[:-1]])
+
+def _before(which: np.ndarray) -> np.ndarray:
+    """The token before each; a text starts after an end token, as the text before it ends with one."""
+    return np.concatenate([which[-1:], which[:-1]])
 
 
 def class_pair_counts(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -174,14 +171,13 @@ def class_pair_counts(training: DataFrame, vocabulary: Vocabulary) -> tuple[np.n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, size * size), np.int64)
-        for batch in batches:
-            pairs: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
-            for fold, text in zip(batch.column("fold").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                _, classes, _ = shared.value.read(text)
-                pairs[fold == TUNING_FOLD].append(shared.value.before(classes) * size + classes)
-            for part, found in enumerate(pairs):
-                if found:
-                    counts[part] += np.bincount(np.concatenate(found), minlength=size * size)
+        for batch in sized_batches(batches):
+            words, which, ends = read_tokens(batch.column("text"))
+            classes = shared.value.look_up(words)[1][which]
+            pairs = _before(classes) * size + classes
+            tuning = np.repeat(batch.column("fold").to_numpy() == TUNING_FOLD, np.diff(ends, prepend=0))
+            for part, found in enumerate((pairs[~tuning], pairs[tuning])):
+                counts[part] += np.bincount(found, minlength=size * size)
         seen = np.flatnonzero(counts.sum(0))
         yield pa.RecordBatch.from_arrays(
             [pa.array(seen), pa.array(counts.sum(0)[seen]), pa.array(counts[1][seen])], names=["pair", "n", "tuning"]
@@ -321,6 +317,86 @@ def _pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+
+
+def _deal_block(
+    model: Model,
+    docs: pa.RecordBatch,
+    number: int,
+    sizes: np.ndarray,
+    known: tuple[np.ndarray, np.ndarray, np.ndarray],
+    word: np.ndarray,
+    before: np.ndarray,
+    buckets: int,
+    fit: bool,
+) -> pa.RecordBatch:
+    """The rows of one block: ``word`` and ``before`` are places in ``known``, the places, classes and hashes of words."""
+    places, classes, hashes = (of[word] for of in known)
+    places_before, classes_before, hashes_before = (of[before] for of in known)
+    fold = docs.column("fold").to_numpy()
+    counted = fold != (TUNING_FOLD if fit else HELD_OUT_FOLD)
+    scored = ~counted if fit else np.ones(len(fold), bool)
+    doc = np.repeat(np.arange(len(docs)), sizes)
+    frequent, frequent_before = places >= 0, places_before >= 0
+    plain = frequent & frequent_before
+    settled = plain & (np.minimum(classes, classes_before) >= SHARED_CLASSES)
+    chance = model.transitions[classes_before, classes] + np.where(frequent, model.in_class[places], 0)
+    n_before = model.counts[places_before]
+    levels = level_of(model.counts)[places_before]
+    add = lambda values: np.bincount(doc, values, len(docs))
+    sums = np.stack(
+        [
+            sizes,
+            add(frequent),
+            add(np.where(frequent, model.base[places], 0)),
+            add(np.where(plain, chance + np.where(settled, 0, np.log10(1 - model.weights)[levels]), 0)),
+        ]
+    )
+    # Buckets are ranges of keys, so one sort puts pairs into buckets and equal pairs side by side.
+    dealt = np.flatnonzero(~settled)
+    keys = np.where(frequent, hashes_before, hashes)
+    keys[plain] = _pair_hash(hashes_before[plain], hashes[plain])
+    dealt = dealt[np.argsort(keys[dealt])]
+    pairs, others = dealt[plain[dealt]], dealt[~plain[dealt]]
+    first = np.flatnonzero(np.diff(keys[pairs], prepend=~keys[pairs[:1]]))
+    one = pairs[first]
+    ratio = (model.weights / (1 - model.weights) if not fit else np.ones(LEVELS))[levels[one]]
+    ratio = ratio / np.maximum(n_before[one], 1) * np.exp(-np.log(10) * chance[one])
+    rare = np.zeros(len(others), RARE)
+    rare["key"], rare["chance"], rare["place"] = keys[others], chance[others], doc[others]
+    rare["other"] = np.where(frequent[others], hashes[others], hashes_before[others]) & np.uint64(0xFFFFFFFF)
+    rare["n_before"] = np.where(frequent_before[others], n_before[others], -1)
+    rare["kind"] = np.where(frequent[others], -1, classes[others])
+    both = others[~frequent[others] & ~frequent_before[others]]
+
+    ends = lambda at: np.searchsorted(_bucket_of(keys[at], buckets), np.arange(buckets + 1))
+    cut = lambda values, kind, ends: [values[i:j].astype(kind).tobytes() for i, j in pairwise(ends)]
+    of_one, of_pairs, of_others = ends(one), ends(pairs), ends(others)
+    columns = [
+        range(buckets),
+        [number] * buckets,
+        [counted.tobytes()] * buckets,
+        [scored.tobytes()] * buckets,
+        cut(keys[one], np.uint32, of_one),
+        cut(keys[one] >> np.uint64(32), np.uint16, of_one),
+        cut(np.diff(first, append=len(pairs)), np.uint32, of_one),
+        cut(doc[pairs], np.uint8, of_pairs),
+        cut(ratio, np.float32, of_one),
+        cut(levels[one], np.uint8, of_one) if fit else [b""] * buckets,
+        cut(rare, RARE, of_others),
+        cut(hashes_before[both], np.uint64, ends(both)),
+        [docs.column("doc_id").to_pylist(), *[None] * (buckets - 1)],
+        [(fold == HELD_OUT_FOLD).tolist(), *[None] * (buckets - 1)],
+        [sums.ravel(), *[None] * (buckets - 1)],
+    ]
+    rows = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _DEALT, strict=True)], schema=_DEALT)
+    used = (np.diff(of_pairs) > 0) | (np.diff(of_others) > 0)
+    used[0] = True  # it has the sums
+    return rows.filter(pa.array(used))
+
+
 def deal_pairs(texts: DataFrame, model: Model, buckets: int, fit: bool = False) -> DataFrame:
     """The word pairs of each block of documents, packed into one row for each bucket.
 
@@ -331,85 +407,17 @@ def deal_pairs(texts: DataFrame, model: Model, buckets: int, fit: bool = False)
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        words = model.vocabulary
-        end_place, end_hash = words.index.get(END, -1), np.uint64(word_hash(END))
-        odds = np.ones(LEVELS) if fit else model.weights / (1 - model.weights)
-        for number, batch in enumerate(small_batches(batches)):
-            if not len(batch):
-                continue
-            fold = batch.column("fold").to_numpy()
-            counted = fold != (TUNING_FOLD if fit else HELD_OUT_FOLD)
-            scored = ~counted if fit else np.ones(len(fold), bool)
-            parts = []
-            for text in batch.column("text").to_pylist():
-                places, classes, others = words.read(text)
-                hashes = words.hashes[places]
-                if others:
-                    hashes[places < 0] = [word_hash(w) for w in others]
-                parts.append(
-                    (
-                        places, np.append(end_place, places[:-1]), classes, words.before(classes),
-                        hashes, np.append(end_hash, hashes[:-1]),
-                    )
-                )
-            sizes = [len(part[0]) for part in parts]
-            places, places_before, classes, classes_before, hashes, hashes_before = map(np.concatenate, zip(*parts, strict=True))
-            doc = np.repeat(np.arange(len(parts)), sizes)
-            frequent, frequent_before = places >= 0, places_before >= 0
-            plain = frequent & frequent_before
-            settled = plain & (np.minimum(classes, classes_before) >= SHARED_CLASSES)
-            chance = model.transitions[classes_before, classes] + np.where(frequent, model.in_class[places], 0)
-            n_before = model.counts[places_before]
-            levels = level_of(n_before)
-            add = lambda values: np.bincount(doc, values, len(parts))
-            sums = np.stack(
-                [
-                    sizes,
-                    add(frequent),
-                    add(np.where(frequent, model.base[places], 0)),
-                    add(np.where(plain, chance + np.where(settled, 0, np.log10(1 - model.weights[levels])), 0)),
-                ]
-            )
-            keys = np.where(plain, _pair_hash(hashes_before, hashes), np.where(frequent, hashes_before, hashes))
-            bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            bucket[settled] = buckets
-            ratio = odds[levels] / np.maximum(n_before, 1) / 10**chance
-            rare = np.zeros(len(keys), RARE)
-            rare["key"], rare["chance"], rare["place"] = keys, chance, doc
-            rare["other"] = np.where(frequent, hashes, hashes_before) & np.uint64(0xFFFFFFFF)
-            rare["n_before"] = np.where(frequent_before, n_before, -1)
-            rare["kind"] = np.where(frequent, -1, classes)
-            rows = []
-            order = np.lexsort((keys, bucket))
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for i in range(buckets):
-                at = order[ends[i] : ends[i + 1]]
-                if not len(at) and i:
-                    continue
-                these, others = at[plain[at]], at[~plain[at]]
-                pairs, first, times = np.unique(keys[these], return_index=True, return_counts=True)
-                both = others[~frequent[others] & ~frequent_before[others]]
-                rows.append(
-                    (
-                        i,
-                        TaskContext.get().partitionId() << 32 | number,
-                        counted.tobytes(),
-                        scored.tobytes(),
-                        pairs.astype(np.uint32).tobytes(),
-                        (pairs >> np.uint64(32)).astype(np.uint16).tobytes(),
-                        times.astype(np.uint32).tobytes(),
-                        doc[these].astype(np.uint8).tobytes(),
-                        ratio[these[first]].astype(np.float32).tobytes(),
-                        levels[these[first]].tobytes() if fit else b"",
-                        rare[others].tobytes(),
-                        hashes_before[both].tobytes(),
-                        None if i else batch.column("doc_id").to_pylist(),
-                        None if i else (fold == HELD_OUT_FOLD).tolist(),
-                        None if i else sums.ravel(),
-                    )
-                )
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _DEALT, strict=True)], schema=_DEALT)
+        number = TaskContext.get().partitionId() << 32
+        for batch in sized_batches(batches):
+            words, which, ends = read_tokens(batch.column("text"))
+            known = (*shared.value.vocabulary.look_up(words), word_hashes(words))
+            before, ends = _before(which), np.concatenate([[0], ends])
+            for first in range(0, len(batch), DOCUMENTS_AT_A_TIME):
+                docs = batch.slice(first, DOCUMENTS_AT_A_TIME)
+                bounds = ends[first : first + len(docs) + 1]
+                here = slice(bounds[0], bounds[-1])
+                yield _deal_block(shared.value, docs, number, np.diff(bounds), known, which[here], before[here], buckets, fit)
+                number += 1
 
     return texts.mapInArrow(deal, _DEALT_SCHEMA)
 
@@ -434,7 +442,9 @@ class Bucket:
         keys = read("high", "u2").astype(np.uint64) << np.uint64(32) | read("low", "u4")
         pair = np.repeat(np.arange(len(keys), dtype=np.int32), read("times", "u4"))
         self.scored = scored[self.place]
-        self.ratio = read("ratio", "f4")[pair] * _times(keys[pair], counted[self.place])
+        _, same = np.unique(keys, return_inverse=True)  # blocks list a pair once each
+        times = np.bincount(same[pair], counted[self.place], len(keys))
+        self.ratio = (read("ratio", "f4") * times[same])[pair]
         self.level = read("level", "u1")[pair] if any(rows.column("level").to_pylist()) else None
 
         rare = read("rare", RARE)
