@@ -43,7 +43,7 @@ def test_many_texts_split_into_the_words_of_each():
 def test_texts_are_read_in_parts_of_bounded_size():
     texts = ["x" * n for n in (3, 3, 50, 3, 3, 3, 0)]
     parts = [part.column("text").to_pylist() for part in sized_batches([pa.record_batch({"text": texts}), pa.record_batch({"text": pa.array([], pa.string())})], 10)]
-    assert sum(parts, []) == texts and all(sum(map(len, part[:-1])) < 10 for part in parts)
+    assert sum(parts, []) == texts and all(sum(map(len, part[1:])) < 10 for part in parts)
 
 
 @pytest.mark.parametrize("capacity", [16, 24, 2048])
