@@ -148,13 +148,15 @@ def start_windowed_ticket_counts(
 
     The watermark trails the latest violation time seen by ``lateness``; rows for a day
     that has already closed are dropped, and rows whose violation time cannot be read or
-    lies after their load time never enter.  Closed days are appended to a Parquet
-    table whose own log makes the output exactly once.
+    lies after their load time are never counted.  They are dropped behind the watermark, which
+    they cannot move, so that each violation time is read once: a filter before it would read
+    the time over again.  Closed days are appended to a Parquet table whose own log makes the
+    output exactly once.
     """
     feed = feed_stream(spark, source_dir, schema, max_files_per_trigger).withColumn("event_ts", violation_timestamp())
     daily = (
-        feed.where(F.col("event_ts").isNotNull())
-        .withWatermark("event_ts", lateness)
+        feed.withWatermark("event_ts", lateness)
+        .where(F.col("event_ts").isNotNull())
         .groupBy(F.window("event_ts", "1 day").alias("day"))
         .agg(F.count(F.lit(1)).alias("tickets"))
         .select(F.to_date(F.col("day.start")).alias("violation_day"), "tickets")

@@ -146,6 +146,23 @@ def test_windowed_counts_close_days_and_drop_late_rows(spark, scratch):
     assert "2024-07-30" not in days
 
 
+def test_windowed_counts_read_each_violation_time_once(spark, scratch, capsys):
+    """Made-up tickets: one has no readable time, and a delivery of such tickets alone comes last."""
+    landing = f"{scratch}/feed"
+    paths = streams.StreamPaths(checkpoint=f"{scratch}/ck", table=f"{scratch}/days")
+    loaded = dt.datetime(2024, 7, 30, 12, tzinfo=dt.timezone.utc)
+    for times in ([("07/01/2024", "0900A"), ("07/01/2024", "bad")], [("07/25/2024", "0900A")], [("07/26/2024", None)]):
+        rows = [(i, "21", time, "BK", issue, "1", "0", "0", loaded) for i, (issue, time) in enumerate(times)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    query = streams.start_windowed_ticket_counts(spark, landing, schema, paths, max_files_per_trigger=1)
+    streams.run_to_end(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MM/dd/yyyy HH:mm") == plan.count("AS event_ts") * 2 > 0  # compared with the load time, and returned
+    assert [(r["violation_day"].isoformat(), r["tickets"]) for r in spark.read.parquet(paths.table).collect()] == [("2024-07-01", 1)]
+
+
 def test_a_replayed_update_changes_nothing(spark, scratch):
     """Made-up totals: the second batch is written twice, as after a restart."""
     write = sinks.update_writer(f"{scratch}/totals")
