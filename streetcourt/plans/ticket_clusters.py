@@ -76,7 +76,7 @@ def encoded_street_tickets(raw: DataFrame, codes: Sequence[str] = cleaning.DEFAU
     """Kept tickets with ``color_idx``, and ``color_encoded`` and ``features`` as full lists."""
     kept = kept_street_tickets(raw, codes)
     index = color_index(kept).select("color", "color_idx")
-    encoded = one_hot(kept.join(index, "color"), index.count())
+    encoded = one_hot(kept.join(F.broadcast(index), "color"), index.count())
     numbers = F.array(*[F.col(c).cast("double") for c in (*CODE_COLUMNS, "hour")])
     return encoded.withColumn("features", F.concat("color_encoded", numbers))
 
@@ -116,7 +116,8 @@ def fit_ticket_clusters(
     rows = colors.agg(F.sum("tickets")).first()[0] or 0
     if rows > TICKETS_IN_PARTITION:
         kept = kept.repartition(max(-(-rows // TICKETS_IN_PARTITION), kept.rdd.getNumPartitions()))
-    indexed = kept.join(colors.select("color", "color_idx"), "color").persist(StorageLevel.MEMORY_AND_DISK)
+    # Sent to every task: a join by color would gather all tickets of the most frequent color in one.
+    indexed = kept.join(F.broadcast(colors.select("color", "color_idx")), "color").persist(StorageLevel.MEMORY_AND_DISK)
     if indexed.isEmpty():
         return TicketClusters(indexed.withColumn("cluster", F.lit(0)), [], [])
     numbers = [*CODE_COLUMNS, "hour"]

@@ -237,3 +237,17 @@ def test_many_tickets_are_clustered_in_parts_of_bounded_size(spark, mid_dir, mon
     fitted = ticket_clusters.fit_ticket_clusters(tickets.tickets(spark, mid_dir))
     parts = [r["count"] for r in fitted.assigned.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(parts) == sum(fitted.sizes) > 100 and max(parts) < 60
+
+
+def test_tickets_of_one_color_are_not_gathered_in_one_task(spark, monkeypatch):
+    """Made-up tickets, nearly all black, in a session that joins no table by broadcast unless told to."""
+    monkeypatch.setattr(ticket_clusters, "TICKETS_IN_PARTITION", 50)
+    raw = _street_tickets(spark, [(i, f"{1 + i % 11:02d}00A", "WH" if i % 100 == 0 else "BK") for i in range(1000)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fitted = ticket_clusters.fit_ticket_clusters(raw)
+        parts = [r["count"] for r in fitted.assigned.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(parts) == 1000 and max(parts) < 60
