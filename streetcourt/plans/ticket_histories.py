violation_sequences: read each violation time once, before tickets are shuffled

Symptom: Over 1.8 million tickets most of the time went into one stage, which worked out the time of each violation.
Evidence: The plan had the time's long expression in a filter and again in the columns behind it, where Spark does not share its repeated parts; that stage took 41 of about 60 task seconds, and the date and time texts were shuffled with every ticket.
Fix: The time is now a column of its own before the versions of a summons are compared, so it is worked out once and only the result is shuffled. Other jobs over vehicles' tickets share this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1198 -> 732 s, shuffle 1.98 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.93 GB, longest task 65 -> 19 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 4799 -> 2381 s, shuffle 9.19 -> 8.30 GB, spill 0.67 -> 0.67 GB, read 19.11 -> 16.01 GB, longest task 61 -> 33 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1272 -> 721 s, shuffle 2.03 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.69 GB, longest task 62 -> 18 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -31,12 +31,13 @@ def vehicle_tickets(spark: SparkSession, tables_dir: str, *more: str) -> DataFra
     """One row per summons of a readable plate: its vehicle, violation time and the columns ``more``.
 
     A summons counts as its latest version.  Those without a violation time before their
-    load time are left out.
+    load time are left out.  The time is a column of its own before versions are compared: in a
+    filter or a condition Spark would work it out several times, and its texts would be shuffled.
     """
-    version = F.struct(*VEHICLE, "issue_date", "violation_time", "loaded_at", *more)
-    latest = tickets(spark, tables_dir).groupBy("summons_number").agg(F.max_by(version, "loaded_at").alias("version"))
-    timed = latest.select("version.*").where(readable_plate()).select(*VEHICLE, violation_timestamp().alias("time"), *more)
-    return timed.where(F.col("time").isNotNull())
+    timed = tickets(spark, tables_dir).withColumn("time", violation_timestamp())
+    version = F.struct(*VEHICLE, "time", *more)
+    latest = timed.groupBy("summons_number").agg(F.max_by(version, "loaded_at").alias("version"))
+    return latest.select("version.*").where(readable_plate() & F.col("time").isNotNull())
 
 
 def amendment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,38 @@ def histories(spark, tables_dir):
     return [sorted(tickets, key=lambda t: t[0]) for tickets in found.values() if len(tickets) > 1]
 
 
+TICKETS = "summons_number long, plate_id string, registration_state string, issue_date string, violation_time string, loaded_at timestamp"
+
+
+def test_each_violation_time_is_read_once(spark, scratch):
+    """Made-up tickets: sent twice, amended, without an id, and with plates or times that cannot be read."""
+    first, second = (dt.datetime(2024, 9, day, tzinfo=dt.timezone.utc) for day in (1, 2))
+    rows = [
+        (1, "ABC", "NY", "08/01/2024", "0900A", first),
+        (1, "ABC", "NY", "08/01/2024", "0900A", first),
+        (2, "ABC", None, "08/02/2024", "0900A", first),
+        (2, "ABC", None, "08/02/2024", "bad", second),
+        (3, "ABC", None, "08/03/2024", "bad", first),
+        (3, "ABC", None, "08/03/2024", "0130P", second),
+        (4, "ABC", "NY", "08/04/2024", "0900A", first),
+        (4, "BLANKPLATE", "NY", "08/04/2024", "0900A", second),
+        (5, None, "NY", "08/05/2024", "0900A", first),
+        (6, " ", "NY", "08/05/2024", "0900A", first),
+        (7, "ABC", "NY", "09/05/2024", "0900A", first),
+        (None, "XYZ", "NY", "08/06/2024", "0900A", first),
+        (None, "XYZ", "NY", "08/07/2024", "0900A", second),
+    ]
+    spark.createDataFrame(rows, TICKETS).write.parquet(f"{scratch}/parking_tickets.parquet")
+    found = ticket_histories.vehicle_tickets(spark, scratch)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MM/dd/yyyy HH:mm") == 2  # compared with the load time, and returned
+    assert sorted(map(tuple, found.collect()), key=lambda ticket: ticket[2]) == [
+        ("ABC", "NY", dt.datetime(2024, 8, 1, 9)),
+        ("ABC", None, dt.datetime(2024, 8, 3, 13, 30)),
+        ("XYZ", "NY", dt.datetime(2024, 8, 7, 9)),
+    ]
+
+
 def test_bursts_end_after_a_longer_gap(spark, scratch):
     """Made-up tickets of one vehicle: seven days apart, then seven days and a minute."""
     times = [dt.datetime(2024, 8, 1, 9), dt.datetime(2024, 8, 8, 9), dt.datetime(2024, 8, 15, 9, 1), dt.datetime(2024, 8, 15, 9, 1)]
@@ -32,8 +64,7 @@ def test_bursts_end_after_a_longer_gap(spark, scratch):
         (i, "ABC", None, t.strftime("%m/%d/%Y"), t.strftime("%H%MA"), dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc))
         for i, t in enumerate(times)
     ]
-    schema = "summons_number long, plate_id string, registration_state string, issue_date string, violation_time string, loaded_at timestamp"
-    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/parking_tickets.parquet")
+    spark.createDataFrame(rows, TICKETS).write.parquet(f"{scratch}/parking_tickets.parquet")
     bursts = ticket_histories.plate_sessions(spark, scratch).orderBy("first_time").collect()
     assert [tuple(b) for b in bursts] == [("ABC", None, times[0], times[1], 2), ("ABC", None, times[2], times[3], 2)]
 
