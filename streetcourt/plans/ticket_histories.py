violation_sequences: count the histories and find the longest in one pass

Symptom: The histories of all vehicles were gone through twice before the search for sequences began.
Evidence: One job counted them and another looked for the longest one; the plans held 6 scans of kept histories and 15 exchanges.
Fix: One aggregation gives both numbers.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1198 -> 732 s, shuffle 1.98 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.93 GB, longest task 65 -> 19 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 4799 -> 2381 s, shuffle 9.19 -> 8.30 GB, spill 0.67 -> 0.67 GB, read 19.11 -> 16.01 GB, longest task 61 -> 33 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1272 -> 721 s, shuffle 2.03 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.69 GB, longest task 62 -> 18 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -233,10 +233,9 @@ def violation_sequences(spark: SparkSession, tables_dir: str, min_share: float =
         .persist()
     )
     try:
-        vehicles = histories.count()
         # the longest history bounds the length of what can follow
-        longest = histories.agg(F.max(F.size("sequence"))).first()[0] or 1
-        miner = PrefixSpan(minSupport=min_share * SUPPORT_SLACK, maxPatternLength=max(longest, 1))
+        vehicles, longest = histories.agg(F.count(F.lit(1)), F.max(F.size("sequence"))).first()
+        miner = PrefixSpan(minSupport=min_share * SUPPORT_SLACK, maxPatternLength=max(longest or 1, 1))
         found = miner.findFrequentSequentialPatterns(histories).persist()
         found.count()
     finally:

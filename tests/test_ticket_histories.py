@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from streetcourt.functions.colors import normalize_color
 from streetcourt.plans import ticket_histories
@@ -133,3 +134,16 @@ def test_sequences_match_a_search_of_every_history(spark, tables_dir, histories)
         expected.update({codes: counted[codes] for codes in grown})
     found = ticket_histories.violation_sequences(spark, tables_dir, 0.03).collect()
     assert expected and {tuple(r["codes"]): r["vehicles"] for r in found} == expected
+
+
+def test_sequences_pass_once_over_the_histories_to_size_them(spark, scratch, monkeypatch):
+    """Made-up tickets without codes: a vehicle is counted, and no violation follows another."""
+    loaded = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, "ABC", None, f"08/0{i}/2024", "0900A", loaded, code) for i, code in ((1, None), (2, " "))]
+    for kept in (rows, []):
+        spark.createDataFrame(kept, f"{TICKETS}, violation_code string").write.parquet(f"{scratch}/{len(kept)}/parking_tickets.parquet")
+    sized = []
+    first = DataFrame.first
+    monkeypatch.setattr(DataFrame, "first", lambda rows: sized.append(first(rows)) or sized[-1])
+    assert [ticket_histories.violation_sequences(spark, f"{scratch}/{n}").collect() for n in (2, 0)] == [[], []]
+    assert [tuple(size) for size in sized] == [(1, 0), (0, None)]
