repeat_offender_plates: find the fullest window without doubling every ticket

Symptom: 138 MB were shuffled for 60 MB of tickets.
Evidence: Every ticket was shuffled to its vehicle twice, once for joining a window and once for leaving it: 3.4 million rows, 47 MB, 96 MB of memory in the largest task.
Fix: Two running totals over the tickets as they are give the same number. Both only grow from row to row, so a vehicle with very many tickets stays cheap.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 967 -> 432 s, shuffle 1.39 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 4285 -> 1633 s, shuffle 8.41 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 90 -> 25 s, peak JVM execution memory of a task 705 -> 940 MB; with hot keys, at 1 GB of input CPU 823 -> 437 s, shuffle 1.31 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 47 -> 17 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -64,34 +64,27 @@ def amendment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_offender_plates(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Vehicles with two tickets or more, and the most they collected within any ``days`` days.
 
-    Each summons counts once, as its latest version.  A ticket joins a running total at its
-    violation time and leaves it after ``days`` days; the largest total is the fullest window.
+    Each summons counts once, as its latest version.  The fullest window begins with a ticket, and
+    holds all tickets up to its end but those before it: two running totals, which Spark extends
+    row by row however many tickets a window has.
     Tickets of the same minute are counted together first, so the busiest vehicle has no more
     rows to put in order than there are minutes.
     """
     minutes = vehicle_tickets(spark, tables_dir).groupBy(*VEHICLE, "time").agg(F.count(F.lit(1)).alias("tickets"))
-    leaves = F.col("time") + F.make_dt_interval(F.lit(days))
-    steps = minutes.select(
-        *VEHICLE,
-        F.inline(
-            F.array(
-                F.struct(F.col("time").alias("moment"), F.col("tickets").alias("change")),
-                F.struct(leaves.alias("moment"), (-F.col("tickets")).alias("change")),
-            )
-        ),
+    before = F.sum("tickets").over(Window.partitionBy(*VEHICLE).orderBy("time").rowsBetween(Window.unboundedPreceding, -1))
+    # both ends of a window count; only SQL takes an interval as the end of a range
+    until_end = F.expr(
+        f"sum(tickets) OVER (PARTITION BY {', '.join(VEHICLE)} ORDER BY time "
+        f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{days}' DAY FOLLOWING)"
     )
-    # at the same moment tickets join before others leave: both ends of a window count
-    so_far = Window.partitionBy(*VEHICLE).orderBy("moment", F.desc("change")).rowsBetween(Window.unboundedPreceding, 0)
-    joins = F.col("change") > 0
     return (
-        steps.withColumn("current", F.sum("change").over(so_far))
-        .where(joins)
+        minutes.withColumn("in_window", until_end - F.coalesce(before, F.lit(0)))
         .groupBy(*VEHICLE)
         .agg(
-            F.sum("change").alias("tickets"),
-            F.min("moment").alias("first_time"),
-            F.max("moment").alias("last_time"),
-            F.max("current").alias("most_in_window"),
+            F.sum("tickets").alias("tickets"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+            F.max("in_window").alias("most_in_window"),
         )
         .where("tickets > 1")
     )

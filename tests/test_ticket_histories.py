@@ -58,6 +58,34 @@ def test_each_violation_time_is_read_once(spark, scratch):
     ]
 
 
+@pytest.mark.parametrize("days", [1, 30])
+def test_fullest_windows_match_a_count_from_every_ticket(spark, scratch, days):
+    """Made-up tickets: exactly ``days`` apart, a minute more, several in one minute, and a vehicle without a state."""
+    start, minute, length = dt.datetime(2024, 1, 1, 9), dt.timedelta(minutes=1), dt.timedelta(days=days)
+    vehicles = {
+        ("EDGE", "NY"): [start, start + length],
+        ("LATE", "NY"): [start, start + length + minute],
+        ("SAME", "NY"): [start, start, start + length, start + length + minute, start + length + minute],
+        ("EDGE", None): [start + i * i * length / 48 for i in range(12)],
+        ("ONCE", None): [start],
+    }
+    loaded = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    tickets = [(*vehicle, time) for vehicle, times in vehicles.items() for time in times]
+    rows = [
+        (i, plate, state, time.strftime("%m/%d/%Y"), time.strftime("%I%M%p")[:5], loaded) for i, (plate, state, time) in enumerate(tickets)
+    ]
+    spark.createDataFrame(rows, TICKETS).write.parquet(f"{scratch}/parking_tickets.parquet")
+    expected = {}
+    for vehicle, times in vehicles.items():
+        times = [time.replace(second=0, microsecond=0) for time in times]
+        fullest = max(sum(begin <= time <= begin + length for time in times) for begin in times)
+        if len(times) > 1:
+            expected[vehicle] = (len(times), min(times), max(times), fullest)
+    found = ticket_histories.repeat_offender_plates(spark, scratch, days)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()  # no ticket is shuffled twice over
+    assert {(r[0], r[1]): tuple(r[2:]) for r in found.collect()} == expected
+
+
 def test_bursts_end_after_a_longer_gap(spark, scratch):
     """Made-up tickets of one vehicle: seven days apart, then seven days and a minute."""
     times = [dt.datetime(2024, 8, 1, 9), dt.datetime(2024, 8, 8, 9), dt.datetime(2024, 8, 15, 9, 1), dt.datetime(2024, 8, 15, 9, 1)]
