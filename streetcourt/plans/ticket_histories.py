plate_sessions: shuffle tickets instead of a session for each of them

Symptom: 151 MB were shuffled for 60 MB of tickets.
Evidence: A session was made of every ticket before those of one vehicle met, so 1.7 million sessions were shuffled: 61 MB, from 28 MB of tickets.
Fix: Tickets go to their vehicle as they are and are put in order once; a burst begins where the ticket before lies too far back, as in the query's SQL. Tickets that stand alone are dropped before bursts are added up.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 889 -> 448 s, shuffle 1.53 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 55 -> 18 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 4497 -> 1620 s, shuffle 9.20 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 59 -> 24 s, peak JVM execution memory of a task 1007 -> 472 MB; with hot keys, at 1 GB of input CPU 943 -> 418 s, shuffle 1.43 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 55 -> 17 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -113,14 +113,23 @@ def version_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plate_sessions(spark: SparkSession, tables_dir: str, gap_days: int = 7) -> DataFrame:
     """Bursts of two or more tickets on one vehicle, each at most ``gap_days`` after the one before.
 
-    Violation times are whole minutes, so a session that stays open a second longer includes a
-    ticket exactly ``gap_days`` later.
+    A ticket begins a burst if the one before lies further back, and bursts are numbered by their
+    beginnings.  Tickets that stand alone are left out before bursts are added up.
     """
     minutes = vehicle_tickets(spark, tables_dir).groupBy(*VEHICLE, "time").agg(F.count(F.lit(1)).alias("tickets"))
-    sessions = minutes.groupBy(*VEHICLE, F.session_window("time", f"{gap_days} days 1 second").alias("session")).agg(
-        F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.sum("tickets").alias("tickets")
+    in_order = Window.partitionBy(*VEHICLE).orderBy("time")
+    gap = F.make_dt_interval(F.lit(gap_days))
+    begins = F.coalesce(F.col("time") > F.lag("time").over(in_order) + gap, F.lit(True))
+    ends = F.coalesce(F.lead("time").over(in_order) > F.col("time") + gap, F.lit(True))
+    burst = F.count_if("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        minutes.withColumns({"begins": begins, "ends": ends})
+        .withColumn("burst", burst)
+        .where("tickets > 1 OR NOT (begins AND ends)")
+        .groupBy(*VEHICLE, "burst")
+        .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.sum("tickets").alias("tickets"))
+        .drop("burst")
     )
-    return sessions.where("tickets > 1").drop("session")
 
 
 def ticket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

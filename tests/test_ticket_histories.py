@@ -98,6 +98,23 @@ def test_bursts_end_after_a_longer_gap(spark, scratch):
     assert [tuple(b) for b in bursts] == [("ABC", None, times[0], times[1], 2), ("ABC", None, times[2], times[3], 2)]
 
 
+def test_bursts_are_found_among_tickets_that_stand_alone(spark, scratch):
+    """Made-up tickets: two bursts around a lone ticket, two in one minute, and a vehicle without a state."""
+    vehicles = {("ABC", "NY"): [1, 8, 15, 23, 31, 38], ("ABC", None): [1, 9, 9, 17], ("XYZ", "NY"): [1, 9]}
+    loaded = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    days = [(*vehicle, dt.datetime(2024, 8, 1, 9) + dt.timedelta(days=day - 1)) for vehicle, days in vehicles.items() for day in days]
+    rows = [(i, plate, state, day.strftime("%m/%d/%Y"), "0900A", loaded) for i, (plate, state, day) in enumerate(days)]
+    spark.createDataFrame(rows, TICKETS).write.parquet(f"{scratch}/parking_tickets.parquet")
+    bursts = ticket_histories.plate_sessions(spark, scratch)
+    plan = bursts._jdf.queryExecution().executedPlan().toString()
+    assert "session_window" not in plan  # tickets are shuffled as they are, without a session for each
+    assert {tuple(b) for b in bursts.collect()} == {
+        ("ABC", "NY", dt.datetime(2024, 8, 1, 9), dt.datetime(2024, 8, 15, 9), 3),
+        ("ABC", "NY", dt.datetime(2024, 8, 31, 9), dt.datetime(2024, 9, 7, 9), 2),
+        ("ABC", None, dt.datetime(2024, 8, 9, 9), dt.datetime(2024, 8, 9, 9), 2),
+    }
+
+
 def test_sketches_count_vehicles_of_any_period(spark, tables_dir, scratch):
     sketches = ticket_histories.store_vehicle_sketches(spark, tables_dir, f"{scratch}/sketches")
     rows = ticket_histories.tickets(spark, tables_dir).where(ticket_histories.readable_plate())
